@@ -108,3 +108,14 @@ def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:
     if record is None or name not in record["tables"]:
         raise FileNotFoundError(f"no committed table {name!r} under {root}")
     return spark.read.format(record["format"]).load(record["tables"][name]["path"])
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (a new folder in shared storage) and read it back.
+
+    Used instead of ``checkpoint`` inside iterative jobs: a checkpoint keeps the size estimate of
+    the plan it replaced, and estimates of joins multiply, so after many steps the optimizer's
+    estimates explode. A table read back from files is estimated from its real size.
+    """
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)

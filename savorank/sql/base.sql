@@ -77,8 +77,8 @@ dated AS (
 ),
 folded AS (
     SELECT d.user_id, d.business_id, d.label, d.split,
-           list_dot_product(list_transform(u.factors, x -> x + u.bias),
-                            list_transform(v.factors, x -> x + v.bias)) AS score
+           list_dot_product(list_transform(u.factors, lambda x: x + u.bias),
+                            list_transform(v.factors, lambda x: x + v.bias)) AS score
     FROM dated d
     JOIN reviewer_vectors u ON u.user_id = d.user_id
     JOIN venue_vectors v ON v.business_id = d.business_id
@@ -144,11 +144,11 @@ ranking AS (
     LEFT JOIN features f ON f.user_id = m.user_id AND f.business_id = m.business_id
 ),
 catalog_users AS (
-    SELECT u.user_id, list_transform(u.factors, x -> x + u.bias) AS p
+    SELECT u.user_id, list_transform(u.factors, lambda x: x + u.bias) AS p
     FROM reviewer_vectors u WHERE u.user_id IN (SELECT user_id FROM dated WHERE split = 'test')
 ),
 catalog_items AS (
-    SELECT v.business_id, list_transform(v.factors, x -> x + v.bias) AS q FROM venue_vectors v
+    SELECT v.business_id, list_transform(v.factors, lambda x: x + v.bias) AS q FROM venue_vectors v
 ),
 recs AS (
     SELECT user_id, CAST(rank AS INT) AS rank, business_id, score FROM (

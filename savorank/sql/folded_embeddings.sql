@@ -1,3 +1,3 @@
-SELECT 'user' AS side, user_id AS id, list_transform(factors, x -> x + bias) AS folded FROM reviewer_vectors
+SELECT 'user' AS side, user_id AS id, list_transform(factors, lambda x: x + bias) AS folded FROM reviewer_vectors
 UNION ALL
-SELECT 'venue', business_id, list_transform(factors, x -> x + bias) FROM venue_vectors
+SELECT 'venue', business_id, list_transform(factors, lambda x: x + bias) FROM venue_vectors
