@@ -73,10 +73,11 @@ def folded_vectors(vectors: DataFrame, id_col: str) -> DataFrame:
 
 
 def _block_arrays(block):
-    ids = np.asarray(block.field(0).to_numpy(zero_copy_only=False), dtype=object)
-    vecs = block.field(1)
+    # flatten() honours the offset of a sliced array; field() and .values do not.
+    id_field, vec_field = block.flatten()
+    ids = np.asarray(id_field.to_numpy(zero_copy_only=False), dtype=object)
     n = len(ids)
-    mat = np.asarray(vecs.values.to_numpy(zero_copy_only=False), dtype=np.float64)
+    mat = np.asarray(vec_field.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
     width = mat.size // n if n else 0
     return ids, mat.reshape(n, width)
 
@@ -107,9 +108,9 @@ def _block_top_k(k: int, approximate: bool):
                 else:
                     S = _exact_scores(P, Q)
                 if seen_col is not None and seen_col[r].is_valid:
-                    seen = seen_col[r].values
-                    su = seen.field(0).to_numpy(zero_copy_only=False)
-                    si = seen.field(1).to_numpy(zero_copy_only=False)
+                    seen_users, seen_items = seen_col[r].values.flatten()
+                    su = seen_users.to_numpy(zero_copy_only=False)
+                    si = seen_items.to_numpy(zero_copy_only=False)
                     upos = {u: n for n, u in enumerate(uids)}
                     ipos = {b: n for n, b in enumerate(iids)}
                     rows = [upos[u] for u, b in zip(su, si) if u in upos and b in ipos]
