@@ -26,7 +26,14 @@ def clean_tables(venues: DataFrame, reviews: DataFrame, users: DataFrame) -> dic
 def raw_to_clean_tables(spark: SparkSession, venues: DataFrame, reviews: DataFrame, users: DataFrame,
                         out_root: str) -> DataFrame:
     """Write the three clean tables under ``out_root`` and return (table, row_count) per table."""
-    record = storage.commit_tables(spark, out_root, clean_tables(venues, reviews, users))
+    # Each table is derived from the one written before it, so the venue cleaning and the review
+    # scan run once each.
+    staged = {
+        "clean_restaurants": cleaning.clean_restaurants(cleaning.select_restaurants(venues)),
+        "ratings": lambda written: ratings.extract_ratings(reviews, written["clean_restaurants"]),
+        "profiles": lambda written: ratings.extract_profiles(users, written["ratings"]),
+    }
+    record = storage.commit_tables(spark, out_root, staged)
     rows = [(name, record["tables"][name]["rows"]) for name in TABLES]
     return spark.createDataFrame(rows, "table string, row_count bigint")
 

@@ -80,16 +80,22 @@ def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                   meta: dict | None = None) -> dict:
     """Write every table of the set into a fresh attempt folder under ``root`` and publish them.
 
+    A value of ``tables`` may also be a function of the tables written so far (name -> DataFrame
+    read back from the attempt folder), so a later table is derived from an earlier written one
+    instead of recomputing it from the inputs.
+
     Returns the commit record: table name -> path and row count, plus ``meta``.
     """
     attempt = f"{root}/attempt-{uuid.uuid4().hex}"
     record = {"tables": {}, "format": fmt, "meta": meta or {}}
-    for name, df in tables.items():
+    written: dict[str, DataFrame] = {}
+    for name, table in tables.items():
+        df = table if isinstance(table, DataFrame) else table(written)
         path = f"{attempt}/{name}"
         write_table(df, path, fmt)
-        count = spark.read.format(fmt).load(path).count() if fmt != "csv" else \
-            spark.read.option("header", True).csv(path).count()
-        record["tables"][name] = {"path": path, "rows": count}
+        written[name] = spark.read.format(fmt).load(path) if fmt != "csv" else \
+            spark.read.option("header", True).csv(path)
+        record["tables"][name] = {"path": path, "rows": written[name].count()}
     write_text_atomic(spark, f"{root}/_commits/{commit_name()}", json.dumps(record))
     return record
 
