@@ -25,11 +25,24 @@ from savorank.streaming import ratings as streaming
 
 
 class Inputs:
-    """The dumps of one folder and the derived tables most jobs start from (built lazily)."""
+    """The dumps of one folder and the derived tables most jobs start from (built lazily).
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    The clean restaurants, the ratings and the per-pair aggregates feed several branches of one
+    job (features, splits, social flags). With ``stage=True`` each is written once to a fresh
+    folder under the shared folder when first used and read back, so the review dump is scanned
+    once per derived table rather than once per branch, and a lost executor recomputes nothing
+    upstream of them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, stage: bool = True):
         self.spark = spark
         self.data_dir = data_dir
+        self.stage = stage
+
+    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.stage:
+            return df
+        return storage.materialize(df, f"{fresh_dir(self.spark, 'inputs')}/{name}")
 
     def dump(self, name: str) -> DataFrame:
         return read_dump(self.spark, self.data_dir, name)
@@ -60,7 +73,7 @@ class Inputs:
 
     @cached_property
     def restaurants(self) -> DataFrame:
-        return cleaning.clean_restaurants(self.selected)
+        return self._staged(cleaning.clean_restaurants(self.selected), "clean_restaurants")
 
     @cached_property
     def rated_reviews(self) -> DataFrame:
@@ -68,7 +81,7 @@ class Inputs:
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return ratings.extract_ratings(self.reviews, self.restaurants)
+        return self._staged(ratings.extract_ratings(self.reviews, self.restaurants), "ratings")
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -76,7 +89,7 @@ class Inputs:
 
     @cached_property
     def pair_aggs(self) -> DataFrame:
-        return ratings.pair_aggregates(self.rated_reviews)
+        return self._staged(ratings.pair_aggregates(self.rated_reviews), "pair_aggregates")
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -98,7 +111,7 @@ def select_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).restaurants
+    return Inputs(spark, data_dir, stage=False).restaurants
 
 
 def parse_ambience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,11 +127,11 @@ def unquote_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).ratings
+    return Inputs(spark, data_dir, stage=False).ratings
 
 
 def extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).profiles
+    return Inputs(spark, data_dir, stage=False).profiles
 
 
 def capped_review_read(spark: SparkSession, data_dir: str, cap: int = 10_000_000) -> DataFrame:
@@ -134,28 +147,28 @@ def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- pairs and splits
 
 def pair_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).pairs
+    return Inputs(spark, data_dir, stage=False).pairs
 
 
 def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.pair_counts(Inputs(spark, data_dir).pairs)
+    return ratings.pair_counts(Inputs(spark, data_dir, stage=False).pairs)
 
 
 def min_support_pairs(spark: SparkSession, data_dir: str, support: int = 5) -> DataFrame:
-    return ratings.min_support(Inputs(spark, data_dir).pairs, support)
+    return ratings.min_support(Inputs(spark, data_dir, stage=False).pairs, support)
 
 
 def dated_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).dated
+    return Inputs(spark, data_dir, stage=False).dated
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, stage=False)
     return splits.holdout_split(inp.pairs).select(*PAIR, "rating", "label", "split")
 
 
 def sample_per_user(spark: SparkSession, data_dir: str, frac: float = 0.35) -> DataFrame:
-    return splits.sample_per_user(Inputs(spark, data_dir).pairs, frac)
+    return splits.sample_per_user(Inputs(spark, data_dir, stage=False).pairs, frac)
 
 
 def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,22 +177,22 @@ def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_start_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.cold_start_filter(Inputs(spark, data_dir).dated).select(*PAIR, "label", "split")
+    return splits.cold_start_filter(Inputs(spark, data_dir, stage=False).dated).select(*PAIR, "label", "split")
 
 
 def interaction_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoding.interaction_shape(Inputs(spark, data_dir).dated)
+    return encoding.interaction_shape(Inputs(spark, data_dir, stage=False).dated)
 
 
 # ---------------------------------------------------------------- encoding and features
 
 def id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    dated = Inputs(spark, data_dir).dated
+    dated = Inputs(spark, data_dir, stage=False).dated
     return encoding.id_dictionary(dated.where(F.col("split") == "train1"))
 
 
 def encode_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    dated = Inputs(spark, data_dir).dated
+    dated = Inputs(spark, data_dir, stage=False).dated
     dictionary = encoding.id_dictionary(dated.where(F.col("split") == "train1"))
     return encoding.encode_interactions(dated, dictionary)
 
@@ -196,7 +209,7 @@ def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visitors_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return social.visitors_by_venue(Inputs(spark, data_dir).ratings)
+    return social.visitors_by_venue(Inputs(spark, data_dir, stage=False).ratings)
 
 
 def approx_visitor_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -279,12 +292,12 @@ def _test_scored(inp: Inputs) -> DataFrame:
 
 
 def users_with_both_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    dated = Inputs(spark, data_dir).dated
+    dated = Inputs(spark, data_dir, stage=False).dated
     return metrics.users_with_both_classes(dated.where(F.col("split") == "test"))
 
 
 def truth_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    dated = Inputs(spark, data_dir).dated
+    dated = Inputs(spark, data_dir, stage=False).dated
     return metrics.truth_lists(dated.where(F.col("split") == "test"))
 
 
@@ -313,7 +326,7 @@ def precision_at_10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precision_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
-    dated = Inputs(spark, data_dir).dated
+    dated = Inputs(spark, data_dir, stage=False).dated
     return metrics.precision_ceiling(dated.where(F.col("split") == "test"), 10)
 
 
