@@ -350,6 +350,12 @@ def recommend_top10_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommend(Inputs(spark, data_dir), approximate=True)
 
 
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the catalog in the test users' top-10 lists and the Gini index of item exposure."""
+    inp = Inputs(spark, data_dir)
+    return metrics.catalog_coverage(_recommend(inp), inp.venue_vectors)
+
+
 def ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.ranked_lists(_recommend(Inputs(spark, data_dir)))
 

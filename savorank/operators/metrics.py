@@ -144,3 +144,36 @@ def map_at_k_catalog(recs: DataFrame, truth: DataFrame, k: int = 10) -> DataFram
     per_user = (sums.join(n_pos, "user_id", "left")
                 .select(F.when(F.col("_R") > 0, F.col("_sum") / F.least(F.col("_R"), F.lit(k))).otherwise(0.0).alias("ap")))
     return per_user.agg(F.avg("ap").alias("map"), F.count(F.lit(1)).alias("n_users"))
+
+
+def catalog_coverage(recs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row: how much of the catalog the recommendations use, and how evenly.
+
+    n_catalog is the number of distinct catalog items, n_recommended those in at least one list,
+    coverage their share, and gini the Gini index of how often each catalog item is recommended
+    (items never recommended count as zero; null when nothing is recommended). A Gini near 1 means
+    a few popular items fill everyone's list.
+
+    The Gini index needs items sorted by count. Items are grouped by their count first, so the
+    sort runs over the distinct counts only, with a distributed running total for positions.
+    """
+    appearances = recs.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = (catalog.select("business_id").distinct()
+              .join(appearances, "business_id", "left")
+              .select(F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
+    by_value = counts.groupBy("n").agg(F.count(F.lit(1)).alias("m"))
+    cum = running_total(by_value, [], ["n"], "m", "upto")
+    before = F.col("upto") - F.col("m")
+    # Items with this count fill positions before+1 .. before+m of the ascending order.
+    position_sum = F.col("m") * before + F.col("m") * (F.col("m") + 1) / 2.0
+    totals = cum.agg(F.sum("m").alias("n_catalog"),
+                     F.sum(F.when(F.col("n") > 0, F.col("m")).otherwise(0)).alias("n_recommended"),
+                     F.sum(F.col("n") * F.col("m")).alias("_total"),
+                     F.sum(F.col("n") * position_sum).alias("_weighted"))
+    n_cat = F.col("n_catalog").cast("double")
+    gini = F.when(F.col("_total") > 0,
+                  2.0 * F.col("_weighted") / (n_cat * F.col("_total")) - (n_cat + 1.0) / n_cat)
+    return totals.select(F.coalesce(F.col("n_catalog"), F.lit(0)).cast("long").alias("n_catalog"),
+                         F.coalesce(F.col("n_recommended"), F.lit(0)).cast("long").alias("n_recommended"),
+                         (F.col("n_recommended") / n_cat).alias("coverage"),
+                         gini.alias("gini"))

@@ -85,7 +85,7 @@ REVIEW_REASONS = ["null_stars", "bad_stars", "unknown_venue", "unknown_user"]
 def review_quarantine(reviews: DataFrame, venues: DataFrame, users: DataFrame) -> DataFrame:
     """One row per review_id and each reason it cannot be used.
 
-    Reasons: null_stars, bad_stars (not one of 1..5), unknown_venue, unknown_user. Reference checks
+    Reasons: null_stars, bad_stars (not one of 1..5), unknown_venue, unknown_user. Id checks
     are left outer joins to the id columns; copies of a review count once.
     """
     known_venue = venues.select("business_id").withColumn("_venue_known", F.lit(True))

@@ -165,3 +165,30 @@ def test_precision_ceiling_brute_force(spark):
     ceilings = [min(sum(ys), 2) / 2 for ys in per_user.values() if sum(ys) > 0]
     assert out[0].n_users == len(ceilings)
     assert out[0].mean_ceiling == pytest.approx(np.mean(ceilings))
+
+
+def brute_gini(counts):
+    xs = sorted(counts)
+    n, total = len(xs), sum(xs)
+    return 2.0 * sum((i + 1) * x for i, x in enumerate(xs)) / (n * total) - (n + 1.0) / n
+
+
+def test_catalog_coverage_matches_brute_force(spark):
+    # Items b0..b7 in the catalog; b9 is recommended but not in the catalog and is ignored.
+    recs = [("u1", "b0"), ("u2", "b0"), ("u3", "b0"), ("u1", "b1"), ("u2", "b2"), ("u3", "b2"), ("u1", "b9")]
+    catalog = [(f"b{i}",) for i in range(8)] + [("b0",)]
+    rdf = spark.createDataFrame(recs, "user_id string, business_id string")
+    cdf = spark.createDataFrame(catalog, "business_id string")
+    row = metrics.catalog_coverage(rdf, cdf).collect()[0]
+    counts = [sum(1 for _, b in recs if b == f"b{i}") for i in range(8)]
+    assert row.n_catalog == 8
+    assert row.n_recommended == 3
+    assert row.coverage == pytest.approx(3 / 8)
+    assert row.gini == pytest.approx(brute_gini(counts))
+
+
+def test_catalog_coverage_without_recommendations(spark):
+    rdf = spark.createDataFrame([], "user_id string, business_id string")
+    cdf = spark.createDataFrame([("b0",), ("b1",)], "business_id string")
+    row = metrics.catalog_coverage(rdf, cdf).collect()[0]
+    assert (row.n_catalog, row.n_recommended, row.coverage, row.gini) == (2, 0, 0.0, None)
