@@ -356,6 +356,14 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.catalog_coverage(_recommend(inp), inp.venue_vectors)
 
 
+def recall_at_50_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each test user's held-out liked restaurants among the saved model's 50 whole-catalog
+    candidates, averaged over users: the most a reranker of those candidates can recover."""
+    inp = Inputs(spark, data_dir)
+    liked = inp.dated.where((F.col("split") == "test") & (F.col("label") == 1)).select(*PAIR)
+    return metrics.recall_at_k(_recommend(inp, k=50), liked, 50)
+
+
 def ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.ranked_lists(_recommend(Inputs(spark, data_dir)))
 

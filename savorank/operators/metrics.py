@@ -177,3 +177,19 @@ def catalog_coverage(recs: DataFrame, catalog: DataFrame) -> DataFrame:
                          F.coalesce(F.col("n_recommended"), F.lit(0)).cast("long").alias("n_recommended"),
                          (F.col("n_recommended") / n_cat).alias("coverage"),
                          gini.alias("gini"))
+
+
+def recall_at_k(recs: DataFrame, truth: DataFrame, k: int) -> DataFrame:
+    """One row: mean over users of the share of their relevant items found in their top ``k``.
+
+    ``recs``: (user_id, rank, business_id); ``truth``: (user_id, business_id) relevant pairs. Users
+    with no relevant item are left out; a relevant user with no recommendations scores 0.
+    """
+    relevant = truth.select("user_id", "business_id").distinct()
+    found = (recs.where(F.col("rank") <= k).select("user_id", "business_id")
+             .join(relevant, ["user_id", "business_id"], "left_semi")
+             .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits")))
+    per_user = (relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("_relevant"))
+                .join(found, "user_id", "left")
+                .select((F.coalesce(F.col("_hits"), F.lit(0)) / F.col("_relevant")).alias("recall")))
+    return per_user.agg(F.avg("recall").alias("mean_recall"), F.count(F.lit(1)).alias("n_users"))

@@ -192,3 +192,14 @@ def test_catalog_coverage_without_recommendations(spark):
     cdf = spark.createDataFrame([("b0",), ("b1",)], "business_id string")
     row = metrics.catalog_coverage(rdf, cdf).collect()[0]
     assert (row.n_catalog, row.n_recommended, row.coverage, row.gini) == (2, 0, 0.0, None)
+
+
+def test_recall_at_k_brute_force(spark):
+    recs = [("u1", 1, "a"), ("u1", 2, "b"), ("u1", 3, "c"), ("u2", 1, "a"), ("u2", 2, "d")]
+    truth = [("u1", "c"), ("u1", "z"), ("u2", "d"), ("u2", "d"), ("u3", "a")]
+    rdf = spark.createDataFrame(recs, "user_id string, rank int, business_id string")
+    tdf = spark.createDataFrame(truth, "user_id string, business_id string")
+    row = metrics.recall_at_k(rdf, tdf, 2).collect()[0]
+    # Top 2: u1 finds neither c (rank 3) nor z; u2 finds d; u3 has no recommendations.
+    assert row.n_users == 3
+    assert row.mean_recall == pytest.approx((0.0 + 1.0 + 0.0) / 3)
