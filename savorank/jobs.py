@@ -350,6 +350,12 @@ def recommend_top10_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommend(Inputs(spark, data_dir), approximate=True)
 
 
+def auc_by_activity_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean held-out AUC of the saved model per bucket of the user's number of rated pairs."""
+    inp = Inputs(spark, data_dir)
+    return metrics.auc_by_activity(metrics.auc_per_user(_test_scored(inp)), inp.dated)
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the catalog in the test users' top-10 lists and the Gini index of item exposure."""
     inp = Inputs(spark, data_dir)

@@ -193,3 +193,21 @@ def recall_at_k(recs: DataFrame, truth: DataFrame, k: int) -> DataFrame:
                 .join(found, "user_id", "left")
                 .select((F.coalesce(F.col("_hits"), F.lit(0)) / F.col("_relevant")).alias("recall")))
     return per_user.agg(F.avg("recall").alias("mean_recall"), F.count(F.lit(1)).alias("n_users"))
+
+
+ACTIVITY_EDGES = (1, 5, 10, 20, 50)
+
+
+def auc_by_activity(per_user: DataFrame, pairs: DataFrame, edges=ACTIVITY_EDGES) -> DataFrame:
+    """Mean per-user AUC by activity bucket: (bucket_min, n_users, mean_auc).
+
+    A user's activity is their number of rated pairs in ``pairs`` (every split); the bucket is the
+    largest of ``edges`` not above it. Shows where users with little history lose ranking quality.
+    """
+    activity = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    bucket = F.lit(edges[0])
+    for edge in edges[1:]:
+        bucket = F.when(F.col("_n") >= edge, F.lit(edge)).otherwise(bucket)
+    return (per_user.join(activity, "user_id")
+            .groupBy(bucket.cast("long").alias("bucket_min"))
+            .agg(F.count(F.lit(1)).alias("n_users"), F.avg("auc").alias("mean_auc")))

@@ -203,3 +203,11 @@ def test_recall_at_k_brute_force(spark):
     # Top 2: u1 finds neither c (rank 3) nor z; u2 finds d; u3 has no recommendations.
     assert row.n_users == 3
     assert row.mean_recall == pytest.approx((0.0 + 1.0 + 0.0) / 3)
+
+
+def test_auc_by_activity_buckets(spark):
+    per_user = spark.createDataFrame([("u1", 0.5), ("u2", 1.0), ("u3", 0.25)], "user_id string, auc double")
+    pairs = spark.createDataFrame([("u1", f"b{i}") for i in range(3)] + [("u2", f"b{i}") for i in range(12)]
+                                  + [("u3", f"b{i}") for i in range(10)], "user_id string, business_id string")
+    got = {r.bucket_min: (r.n_users, r.mean_auc) for r in metrics.auc_by_activity(per_user, pairs).collect()}
+    assert got == {1: (1, 0.5), 10: (2, pytest.approx(0.625))}
