@@ -124,4 +124,4 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     estimates explode. A table read back from files is estimated from its real size.
     """
     write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
