@@ -5,8 +5,9 @@
 2. Documents with equal shingle sets form one class, of which only the first enters the buckets, so
    thousands of copies cost no pairs.
 3. Each bucket pairs its members with one hub only (a star). Pairs are confirmed on the full shingle
-   sets. Buckets whose members still lie in different components choose a new hub. Once the open
-   buckets are small, all their pairs between different components are tested at once, so no link is lost.
+   sets. Buckets whose members still lie in different components choose new hubs for as long as that
+   closes many of them. The rest are documents that share passages but seldom link. Their pairs come from an
+   exact join on the rarest shingles, so no link in a bucket is lost.
 4. Links are followed to connected components by alternating star contractions.
 
 All steps are Spark jobs over tables written to the shared folder; nothing is collected.
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from savorank.llm.text_hashing import mix, shingle_sets
@@ -119,6 +120,40 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
             .mapInArrow(_confirm(shingle_words, percent), f"a {kind}, b {kind}"))
 
 
+def _shingle_rows(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                sets = shingle_sets(part.column(2), width)
+                rows = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+                hashes = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+                sizes = pa.array([len(s) for s in sets], pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(rows), part.column(1).take(rows), sizes.take(rows), pa.array(hashes.view(np.int64))],
+                    ["id", "component", "size", "shingle"])
+    return run
+
+
+def _prefix_pairs(documents: DataFrame, texts: DataFrame, shingle_words: int, percent: int, folder: str) -> DataFrame:
+    """All pairs of ``documents`` (id, component) in different components that can be similar enough.
+
+    Of two similar sets, one's rarest shingles can't all be missing from the other: they share one of the first
+    n - ceil(n * percent / 100) + 1 in order of frequency. Shared lines are frequent, so they make no pairs.
+    """
+    kind = texts.schema["id"].dataType.simpleString()
+    rows = materialize(documents.join(texts, "id").select("id", "component", "text").mapInArrow(
+        _shingle_rows(shingle_words), f"id {kind}, component {kind}, size long, shingle long"), f"{folder}/shingles")
+    frequent = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("id").orderBy("n", "shingle")  # one document's shingles
+    ranked = rows.join(frequent, "shingle").withColumn("place", F.row_number().over(order))
+    prefix = ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).where("n > 1")
+    prefix = materialize(prefix.select("shingle", "id", "component", "size"), f"{folder}/prefixes")
+    other = prefix.toDF("shingle", "a", "other", "other_size")
+    near = (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
+    return prefix.join(other, "shingle").where("id > a and component != other").where(near).select("a", F.col("id").alias("b"))
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(id_column, n_shingles, component_id) for every row: the least id that similar documents lead to.
@@ -147,33 +182,35 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                           f"{folder}/members-0")
 
     links = components = None
-    step, last = 0, False
-    while not last:
-        open_buckets = members.groupBy("bucket").agg(
-            F.min(F.struct("id", "component")).alias("hub"), F.min("component").alias("low"),
-            F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low != high")
-        open_buckets = materialize(open_buckets.select("bucket", "hub", "n"), f"{folder}/open-{step}")
-        left, rows_left = open_buckets.agg(F.sum(F.expr("n * (n - 1.0) / 2")), F.sum("n")).first()
-        if not left:
+    step, open_before = 0, None
+    while True:
+        # The hub is the member with the most open buckets: the text that the others were copied from has more.
+        weight = members.groupBy("id").agg(F.count(F.lit(1)).alias("weight"))
+        weighed = members.join(weight, "id").select("bucket", "id", "component", (-F.col("weight")).alias("weight"))
+        hubs = weighed.groupBy("bucket").agg(F.min(F.struct("weight", "id", "component")).alias("hub"),
+                                             F.min("component").alias("low"), F.max("component").alias("high"))
+        hubs = materialize(hubs.where("low != high").select("bucket", "hub.id", "hub.component"), f"{folder}/hubs-{step}")
+        hubs = hubs.toDF("bucket", "hub", "hub_component")
+        rest = materialize(members.join(hubs, "bucket"), f"{folder}/rest-{step}")
+        open_rows = rest.count()
+        if not open_rows:
             break
-        rest = members.join(open_buckets, "bucket")
-        last = left <= 4 * rows_left
-        if last:  # buckets of a few documents each: test what is left at once
-            other = members.select("bucket", F.struct("id", "component").alias("hub"))
-            pairs = rest.drop("hub").join(other, "bucket").where("id > hub.id and component != hub.component")
+        last = open_before is not None and open_rows > open_before / 2
+        if last:  # what is left seldom links: documents that share a passage but not enough else
+            pairs = _prefix_pairs(rest.select("id", "component").distinct(), texts, shingle_words, percent, folder)
         else:
-            pairs = rest.where("id != hub.id and component != hub.component")
-        pairs = materialize(pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(),
-                            f"{folder}/pairs-{step}")
+            pairs = rest.where("id != hub and component != hub_component").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+        pairs = materialize(pairs.distinct(), f"{folder}/pairs-{step}")
         found = _confirmed(pairs, texts, shingle_words, percent)
-        links = found if links is None else found.unionByName(links)
-        components = connected_components(links, f"{folder}/components-{step}")
+        components = connected_components(found if links is None else found.unionByName(links),
+                                          f"{folder}/components-{step}")
+        if last:
+            break
         links = components.select(F.col("component").alias("a"), F.col("id").alias("b"))
-        if not last:
-            rest = rest.where("id != hub.id").select("bucket", "id").join(components, "id", "left")
-            members = materialize(rest.select("bucket", "id", F.coalesce("component", "id").alias("component")),
-                                  f"{folder}/members-{step + 1}")
-        step += 1
+        rest = rest.where("id != hub").select("bucket", "id").join(components, "id", "left")
+        members = materialize(rest.select("bucket", "id", F.coalesce("component", "id").alias("component")),
+                              f"{folder}/members-{step + 1}")
+        step, open_before = step + 1, open_rows
 
     result = sketches.join(copies, "set_key", "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first"))
     if components is not None:
