@@ -20,6 +20,7 @@ from savorank.llm.html_text import extract_text
 from savorank.llm.near_duplicates import near_duplicates
 from savorank.llm.quality_classifier import classify_documents
 from savorank.llm.quality_rules import judge_quality
+from savorank.llm.repeated_passages import remove_repeats
 from savorank.llm.source_mixing import mix_sources
 from savorank.llm.url_rules import apply_url_rules
 from savorank.session import fresh_dir
@@ -109,6 +110,12 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(_table(spark, data_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that start earlier in the corpus."""
+    rest = remove_repeats(_table(spark, data_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
