@@ -93,16 +93,28 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _repeats(rows: list[tuple]) -> Iterator[tuple]:
-    """(id, start, end) of every later occurrence of a maximal repeat among contexts of the same anchor."""
+    """(id, start, end) of what later occurrences of maximal repeats cover, among contexts of the same anchor."""
     _, group = np.unique([r[0] for r in rows], return_inverse=True)
     sizes = np.array([len(r[3]) for r in rows])
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     symbols = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).astype(np.int64) + np.repeat(group * 256, sizes)
+    _, document = np.unique(np.array([r[1] for r in rows]), return_inverse=True)
+    first = np.array([r[2] for r in rows], np.int64)
+    places = np.repeat((document << 32) + first - offsets[:-1], sizes) + np.arange(offsets[-1])
+    edges = np.zeros(len(symbols) + 1, np.int64)
     for length, starts in maximal_repeats(symbols, offsets, LEAST):
-        row = np.searchsorted(offsets, starts, "right") - 1
-        places = sorted((rows[r][1], rows[r][2] + s - offsets[r]) for r, s in zip(row.tolist(), starts.tolist()))
-        for place in places[1:]:
-            yield place[0], int(place[1]), int(place[1]) + length
+        later = np.delete(starts, np.argmin(places[starts]))
+        edges[later] += 1
+        edges[later + length] -= 1
+    covered = np.cumsum(edges[:-1]) > 0
+    opens = covered & ~np.append(False, covered[:-1])
+    opens[offsets[:-1]] = covered[offsets[:-1]]
+    closes = np.append(covered[:-1] & ~covered[1:], covered[-1])
+    closes[offsets[1:] - 1] = covered[offsets[1:] - 1]
+    opens, closes = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    for row, start, end in zip((np.searchsorted(offsets, opens, "right") - 1).tolist(), opens.tolist(), closes.tolist()):
+        shift = rows[row][2] - int(offsets[row])
+        yield rows[row][1], start + shift, end + shift
 
 
 def _search_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +151,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if spans.is_valid and len(spans):
                 start, end = (x.to_numpy() for x in spans.values.flatten())
                 np.add.at(cut, start, 1)
-                np.add.at(cut, end, -1)
+                np.add.at(cut, np.minimum(end, len(text)), -1)
             gone = np.cumsum(cut[:-1]) > 0
             kept = text[~gone].tobytes()
             sizes.append(len(text))
@@ -195,12 +207,9 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     spans = equal.unionByName(ends).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = materialize(spans, f"{folder}/spans")
 
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end")))
-    empty = F.lit(None).cast("array<struct<start:int,end:int>>")
-    touched = materialize(spans.select("id").unionByName(later), f"{folder}/touched")
-    with_spans = texts.join(touched, "id", "left_semi").join(spans, "id", "left") \
-        .select("id", "text", F.coalesce("spans", whole).alias("spans"))
-    untouched = texts.join(touched, "id", "left_anti").select("id", "text", empty.alias("spans"))
-    result = with_spans.unionByName(untouched).mapInArrow(
+    # A later copy goes as a whole. The rest have the spans found, and one join brings all texts their spans.
+    everything = F.array(F.struct(F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))
+    spans = spans.unionByName(later.select("id", everything.alias("spans")))
+    result = texts.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
         _cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
     return result.withColumnRenamed("id", id_column)
