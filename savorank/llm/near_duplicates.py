@@ -27,6 +27,8 @@ from savorank.session import fresh_dir
 from savorank.sources.storage import materialize
 
 BINS = 256
+#: Ids of candidate documents are broadcast up to this size.
+BROADCAST_BYTES = 32 << 20
 #: 42 bands of 6 bins: a pair at similarity 0.8 is missed with probability 3e-6, one at 0.9 with 2e-14.
 BANDS, ROWS = 42, 6
 
@@ -112,10 +114,8 @@ def _checksum(edges: DataFrame) -> tuple:
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough on their full shingle sets."""
     kind = texts.schema["id"].dataType.simpleString()
-    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    sought = texts.join(ids, "id", "left_semi")
-    return (pairs.join(sought.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(sought.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    return (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b")
             .mapInArrow(_confirm(shingle_words, percent), f"a {kind}, b {kind}"))
 
@@ -148,9 +148,11 @@ def _prefix_pairs(documents: DataFrame, texts: DataFrame, shingle_words: int, pe
     order = Window.partitionBy("id").orderBy("n", "shingle")  # one document's shingles
     ranked = rows.join(frequent, "shingle").withColumn("place", F.row_number().over(order))
     prefix = ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).where("n > 1")
-    prefix = materialize(prefix.select("shingle", "id", "component", "size"), f"{folder}/prefixes")
-    other = prefix.toDF("shingle", "a", "other", "other_size")
-    near = (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
+    prefix = prefix.select("shingle", "id", "component", "size", (F.col("size") - F.col("place") + 1).alias("left"))
+    prefix = materialize(prefix, f"{folder}/prefixes")
+    other = prefix.toDF("shingle", "a", "other", "other_size", "other_left")
+    # At the first shingle that two similar sets share, both still have as many as they must have in common.
+    near = F.least("left", "other_left") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
     return prefix.join(other, "shingle").where("id > a and component != other").where(near).select("a", F.col("id").alias("b"))
 
 
@@ -181,6 +183,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     members = materialize(rows.join(shared, "bucket").select("bucket", "id", F.col("id").alias("component")),
                           f"{folder}/members-0")
 
+    sought = materialize(members.select("id").distinct(), f"{folder}/sought")
+    if sought.count() * 16 <= BROADCAST_BYTES:  # larger tables are joined by a shuffle
+        sought = F.broadcast(sought)
+    texts = materialize(texts.join(sought, "id", "left_semi"), f"{folder}/texts")
+
     links = components = None
     step, open_before = 0, None
     while True:
