@@ -518,7 +518,7 @@ def streaming_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     query = streaming.ingest_ratings(streaming.review_stream(spark, data_dir), inp.restaurants,
                                      f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/table")
+    return spark.read.schema(inp.reviews.select(*ratings.RATING_COLUMNS).schema).parquet(f"{root}/table")
 
 
 def streaming_pair_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

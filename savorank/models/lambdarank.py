@@ -6,7 +6,7 @@ one ``DecisionTreeRegressor`` to gradient / hessian with the hessian as weight,
 the Newton step (sum of gradients over sum of hessians). Scores move by the learning rate times the
 tree's output. ``min_data_in_leaf`` maps to ``minInstancesPerNode`` and ``min_sum_hessian_in_leaf``
 to ``minWeightFractionPerNode``; MLlib bounds depth rather than leaves, so ``num_leaves`` becomes
-the smallest depth with at least that many leaves.
+the greatest depth that has no more leaves.
 
 When a round's tree cannot split, its single leaf is sum(gradient) / sum(hessian) = 0 (gradients
 cancel within each group), so scores, gradients and every later tree would be identical: training
@@ -149,7 +149,7 @@ def fit_ranker(dataset: DataFrame, rounds: int = 100, learning_rate: float = 0.1
     spark = dataset.sparkSession
     ensure_checkpoint_dir(spark)
     vocab = fit_vocab(dataset)
-    depth = max(1, math.ceil(math.log2(num_leaves)))
+    depth = max(1, math.floor(math.log2(num_leaves)))
     data = assemble(dataset.select(*ROW_KEY, "label", *RANKER_FEATURES), vocab) \
         .select(*ROW_KEY, "label", "features").withColumn("score", F.lit(0.0)).checkpoint(eager=True)
     trees: list[DecisionTreeRegressionModel] = []

@@ -41,6 +41,18 @@ def test_warp_ranks_held_out_likes_first(spark):
     assert np.mean(aucs) > 0.7
 
 
+def test_folded_score_ranks_like_the_trained_one(spark):
+    """Default rank, epochs and rate. The saved model adds each bias to every component of its vector."""
+    n_users, n_items, train, _ = planted()
+    df = spark.createDataFrame(train, "user_idx long, item_idx long, label int")
+    model = warp.fit_warp(df, n_users, n_items, epochs=1)
+    users, items = model.users.collect(), model.items.collect()
+    for u in users[:10]:
+        folded = [float((np.array(u.vec) + u.bias) @ (np.array(i.vec) + i.bias)) for i in items]
+        trained = [float(np.array(u.vec) @ np.array(i.vec)) + i.bias for i in items]
+        assert np.allclose(folded, trained)
+
+
 def test_committed_tables_round_trip(spark):
     users = spark.createDataFrame([("u1", 0.5, [1.0, 2.0]), ("u2", -1.0, [0.0, 3.5])],
                                   "user_id string, bias double, factors array<double>")
