@@ -30,15 +30,16 @@ WRITE_OPTIONS = {
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "2000",
 }
-#: Words that a Python worker remembers, at about 75 bytes each.
-_MOST_WORDS = 2_500_000
+#: Words that a Python worker remembers, at about 150 bytes each.
+_MOST_WORDS = 1_000_000
 
 
 class WordEncoder(dict):
     """Token ids of words as little-endian 32-bit integers, worked out once and then looked up.
 
     For tokenizers that lower-case, drop white space and split letters from punctuation: the ids of a text
-    are then those of its words in turn. Full memory empties itself.
+    are then those of its words in turn. When half the memory is full, it becomes the older half, from which words
+    that occur again are taken back; the rest is forgotten at the next turn.
     """
 
     def __init__(self, spec: str):
@@ -47,7 +48,7 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.model = self.tokenizer.model
-        self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         #: How byte-level models spell bytes that have no printable character.
         self.spelling = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
@@ -55,26 +56,27 @@ class WordEncoder(dict):
     def _library(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _letters(self, run: str) -> bytes:
-        run = run.lower()
-        ids = self.pieces.get(run)
-        if ids is None:
-            spelled = run if run.isascii() else run.encode().decode("latin-1").translate(self.spelling)
-            ids = array("i", [t.id for t in self.model.tokenize(spelled)]).tobytes()
-            self.pieces[run] = ids
-        return ids
+    def _letters(self, word: str) -> bytes:
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.spelling)
+        return array("i", [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) + len(self.pieces) > _MOST_WORDS:
-            self.clear()
-            self.pieces.clear()
+    def _work_out(self, word: str) -> bytes:
         core = word.rstrip(string.punctuation)
+        if not core.isalpha() or not core.isascii() and (
+                "Σ" in core or "İ" in core or not unicodedata.is_normalized("NFC", core)):
+            return self._library(word) if word else b""
+        if (lower := core.lower()) == word:
+            return self._letters(word)
         tail = word[len(core):]
-        if core.isalpha() and (core.isascii() or (
-                unicodedata.is_normalized("NFC", core) and "Σ" not in core and "İ" not in core)):
-            ids = self._letters(core) + (self[tail] if tail else b"")
-        else:
-            ids = self._library(word) if word else b""
+        return self[lower] + (self[tail] if tail else b"")
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.pop(word, None)
+        if ids is None:
+            ids = self._work_out(word)
+        if len(self) >= _MOST_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
         self[word] = ids
         return ids
 
