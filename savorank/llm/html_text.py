@@ -56,6 +56,7 @@ def _skips(name: str, attributes: str, in_article: bool) -> bool:
 def page_parts(page: str) -> Iterator[tuple[str, str]]:
     """("text", characters) and (tag name, "" or "/") in page order, without skipped elements and comments."""
     at, skipped, depth, articles = 0, None, 0, 0
+    last_closing: dict[str, int] = {}
     for token in TOKENS.finditer(page):
         if skipped is None and token.start() > at:
             yield "text", page[at:token.start()]
@@ -71,7 +72,10 @@ def page_parts(page: str) -> Iterator[tuple[str, str]]:
                     yield "hr", ""  # what stood here parts the text around it
             continue
         if not closing and name not in VOID and _skips(name, token[4], articles > 0):
-            if re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at):  # one that never closes skips nothing
+            if name not in last_closing:
+                closings = re.finditer(rf"</{re.escape(name)}\s*>", page, re.I)
+                last_closing[name] = max((c.start() for c in closings), default=-1)
+            if last_closing[name] >= at:  # one that never closes skips nothing
                 skipped, depth = name, 1
                 continue
         if name in MARKS_ARTICLE:
