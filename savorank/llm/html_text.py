@@ -37,11 +37,16 @@ SKIPPED_NAMES = frozenset(
     "notification popup promo promotion related replies reply search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
 MARKS_ARTICLE = ("article", "main")
+#: Elements whose cost is learned; any other costs the least.
+LEARNED = INLINE | VOID | frozenset(
+    "address audio blockquote body canvas caption center dd details div dl dt fieldset figcaption figure font h1 h2 h3 "
+    "h4 h5 h6 header html legend li map ol optgroup option p picture pre section summary table tbody td tfoot th "
+    "thead tr ul video".split())
 
 #: What a tag costs, in words: one seen mostly inside articles, and one that never is.
 LEAST_COST, MOST_COST = 0.01, 200.0
-#: Pages with a marked article that the costs are learned from.
-LABELLED_PAGES = 2000
+#: Added to a tag's share of all tags, so that one never seen inside an article costs alike in small and large corpora.
+SMOOTHING = 5e-6
 
 
 def _skips(name: str, attributes: str, in_article: bool) -> bool:
@@ -85,23 +90,33 @@ def page_parts(page: str) -> Iterator[tuple[str, str]]:
         yield "text", page[at:]
 
 
-def tag_costs(pages: Iterator[str]) -> dict[str, float]:
-    """The cost of each tag from pages with an ``article`` or ``main`` element: high if it is rare inside one."""
+def _count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(tag, inside, outside): how often each learned tag stands inside and outside the articles that pages mark."""
     inside, outside = Counter(), Counter()
-    for page in pages:
-        depth = 0
-        for name, closing in page_parts(page):
-            if name == "text":
-                continue
-            if name in MARKS_ARTICLE:
-                depth = max(0, depth + (-1 if closing else 1))
-                outside[name] += 1
-            else:
-                (inside if depth else outside)[name] += 1
+    for batch in batches:
+        for page in batch.column(0):
+            depth = 0
+            for name, closing in page_parts(page.as_py()):
+                if name in MARKS_ARTICLE:
+                    depth = max(0, depth + (-1 if closing else 1))
+                elif name in LEARNED:
+                    (inside if depth else outside)[name] += 1
+    names = sorted(inside.keys() | outside.keys())
+    yield pa.RecordBatch.from_pydict({"tag": pa.array(names, pa.string()),
+                                      "inside": pa.array([inside[n] for n in names], pa.int64()),
+                                      "outside": pa.array([outside[n] for n in names], pa.int64())})
+
+
+def tag_costs(pages: DataFrame, html_column: str = "html") -> dict[str, float]:
+    """The cost of each tag from all pages with an ``article`` or ``main`` element: high if it is rare inside one."""
+    marked = pages.where(F.col(html_column).rlike("(?i)<(article|main)[ >]")).select(html_column)
+    counts = (marked.mapInArrow(_count_tags, "tag string, inside long, outside long")
+              .groupBy("tag").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect())
+    least = SMOOTHING * sum(c.inside + c.outside for c in counts)
     costs = {}
-    for name in inside.keys() | outside.keys():
-        odds = (outside[name] + 0.5) / (inside[name] + 0.5)
-        costs[name] = LEAST_COST if odds <= 1 else min(MOST_COST, LEAST_COST + math.log(odds) ** 2)
+    for tag, inside, outside in counts:
+        odds = (outside + least) / (inside + least)
+        costs[tag] = LEAST_COST if odds <= 1 else min(MOST_COST, LEAST_COST + math.log(odds) ** 2)
     return costs | {name: MOST_COST for name in MARKS_ARTICLE}
 
 
@@ -156,11 +171,9 @@ def _extract(position: int, costs: dict[str, float]):
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Every row with its page replaced by ``text``, the page's main text; null counts as an empty page.
 
-    Tag costs are learned from up to ``LABELLED_PAGES`` pages that mark an article; without any, all tags cost the
-    least. Existing columns named text are replaced, unless that is the page itself.
+    Tag costs are learned from all pages that mark an article; without any, all tags cost the least. Existing columns named text are replaced, unless that is the page itself.
     """
-    marked = pages.where(F.col(html_column).rlike("(?i)<(article|main)[ >]")).select(html_column).limit(LABELLED_PAGES)
-    costs = tag_costs(r[0] for r in marked.toLocalIterator())
+    costs = tag_costs(pages, html_column)
     rows = pages if html_column == "text" else pages.drop("text")
     kept = [f for f in rows.schema.fields if f.name != html_column]
     schema = rows.select(*[F.col(f.name) for f in kept], F.lit("").alias("text")).schema
