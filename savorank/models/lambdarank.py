@@ -1,12 +1,12 @@
 """LambdaMART: boosted regression trees trained with LambdaRank gradients.
 
 Each round computes every row's NDCG-weighted pairwise gradient and hessian within its query group
-(JVM higher-order functions over the group's array of rows; groups hold at most 15 rows), then fits
-one ``DecisionTreeRegressor`` to gradient / hessian with the hessian as weight, so each leaf holds
-the Newton step (sum of gradients over sum of hessians). Scores move by the learning rate times the
-tree's output. ``min_data_in_leaf`` maps to ``minInstancesPerNode`` and ``min_sum_hessian_in_leaf``
-to ``minWeightFractionPerNode``; MLlib bounds depth rather than leaves, so ``num_leaves`` becomes
-the greatest depth that has no more leaves.
+(window functions; groups hold at most 15 rows), then fits one ``DecisionTreeRegressor`` to
+gradient / hessian with the hessian as weight, so each leaf holds the Newton step (sum of gradients
+over sum of hessians). Scores move by the learning rate times the tree's output. ``min_data_in_leaf``
+maps to ``minInstancesPerNode`` and ``min_sum_hessian_in_leaf`` to ``minWeightFractionPerNode``;
+MLlib bounds depth rather than leaves, so ``num_leaves`` becomes the greatest depth that has no
+more leaves.
 
 When a round's tree cannot split, its single leaf is sum(gradient) / sum(hessian) = 0 (gradients
 cancel within each group), so scores, gradients and every later tree would be identical: training
@@ -17,10 +17,13 @@ from __future__ import annotations
 
 import json
 import math
+import warnings
 
+from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel
+from pyspark.ml.wrapper import JavaWrapper
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from savorank.operators.features import CATEGORICAL, RANKER_FEATURES
@@ -42,17 +45,13 @@ def lambda_gradients(rows: DataFrame, score_col: str | None = None, group: str =
     negative j: rho = 1 / (1 + exp(s_i - s_j)), delta = |1/log2(1+r_i) - 1/log2(1+r_j)| / IDCG;
     lambda_i += rho delta, lambda_j -= rho delta, both hessians += rho (1 - rho) delta.
     """
-    s = F.col(score_col).cast("double") if score_col else F.lit(0.0)
-    packed = rows.withColumn("_s", s)
-    fields = [F.col(k) for k in keys]
-    entries = F.sort_array(F.collect_list(F.struct((-F.col("_s")).alias("_neg"), *fields,
-                                                   F.col("label").cast("int").alias("label"),
-                                                   F.col("_s").alias("s"))))
-    grouped = packed.groupBy(group).agg(entries.alias("_e"))
-    with_disc = F.transform("_e", lambda e, i: F.struct(
-        *[e[k].alias(k) for k in keys], e["label"].alias("label"), e["s"].alias("s"),
-        (1.0 / F.log2(i + 2.0)).alias("disc")))
-    grouped = grouped.withColumn("_e", with_disc)
+    score = F.col(score_col).cast("double") if score_col else F.lit(0.0)
+    own = F.struct(F.col("label").cast("int").alias("label"), F.col("_s").alias("s"), F.col("_disc").alias("disc"))
+    ranked = Window.partitionBy(group).orderBy(-F.col("_s"), *keys)
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    grouped = (rows.withColumn("_s", score)
+               .withColumn("_disc", 1.0 / F.log2(F.row_number().over(ranked) + 1.0))
+               .withColumn("_own", own).withColumn("_e", F.collect_list("_own").over(whole)))
     n_pos = F.size(F.filter("_e", lambda e: e["label"] == 1))
     idcg = F.aggregate(F.sequence(F.lit(1), F.greatest(n_pos, F.lit(1))), F.lit(0.0),
                        lambda acc, r: acc + 1.0 / F.log2(r + 1.0))
@@ -74,45 +73,48 @@ def lambda_gradients(rows: DataFrame, score_col: str | None = None, group: str =
             return acc + term
         return F.aggregate("_e", F.lit(0.0), add)
 
-    out = F.transform("_e", lambda e: F.struct(*[e[k].alias(k) for k in keys],
-                                               pair_sum(e, False).alias("gradient"),
-                                               pair_sum(e, True).alias("hessian")))
-    grads = grouped.select(group, F.inline(out))
-    return rows.join(grads, [group, *keys])
+    return grouped.select(*rows.columns, pair_sum(F.col("_own"), False).alias("gradient"),
+                          pair_sum(F.col("_own"), True).alias("hessian"))
 
 
 class RankerModel:
-    """A trained tree ensemble: score = learning_rate * sum of tree outputs."""
+    """A trained tree ensemble: score = learning rate * sum of tree outputs. Without trees, every score is 0."""
 
-    def __init__(self, trees: list[DecisionTreeRegressionModel], learning_rate: float, vocab: dict):
-        self.trees = trees
-        self.learning_rate = learning_rate
+    def __init__(self, ensemble: GBTRegressionModel | None, vocab: dict):
+        self.ensemble = ensemble
         self.vocab = vocab
 
-    def featurize(self, df: DataFrame) -> DataFrame:
-        return assemble(df, self.vocab)
+    @classmethod
+    def of_trees(cls, trees: list[DecisionTreeRegressionModel], learning_rate: float, vocab: dict) -> "RankerModel":
+        """Trees as one ensemble, which is saved, loaded and applied in one go."""
+        if not trees:
+            return cls(None, vocab)
+        jvm = SparkContext._active_spark_context._jvm
+        regression = jvm.org.apache.spark.ml.regression
+        members = JavaWrapper._new_java_array([t._java_obj for t in trees], regression.DecisionTreeRegressionModel)
+        weights = JavaWrapper._new_java_array([learning_rate] * len(trees), jvm.double)
+        return cls(GBTRegressionModel(regression.GBTRegressionModel("ranker", members, weights)), vocab)
+
+    @property
+    def n_trees(self) -> int:
+        return self.ensemble.getNumTrees if self.ensemble else 0
 
     def transform(self, df: DataFrame, out: str = "score") -> DataFrame:
         """Add ``out`` to rows carrying the ranker features (nulls allowed)."""
-        data = self.featurize(df)
-        total = F.lit(0.0)
-        for n, tree in enumerate(self.trees):
-            data = tree.setFeaturesCol("features").setPredictionCol(f"_t{n}").transform(data)
-            total = total + F.col(f"_t{n}")
-        return data.withColumn(out, F.lit(self.learning_rate) * total) \
-            .drop("features", *[f"_t{n}" for n in range(len(self.trees))])
+        if self.ensemble is None:
+            return df.withColumn(out, F.lit(0.0))
+        return self.ensemble.setFeaturesCol("features").setPredictionCol(out).transform(
+            assemble(df, self.vocab)).drop("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        for n, tree in enumerate(self.trees):
-            tree.save(f"{path}/tree-{n:04d}")
-        storage.write_text_atomic(spark, f"{path}/params.json", json.dumps(
-            {"learning_rate": self.learning_rate, "vocab": self.vocab, "n_trees": len(self.trees)}))
+        if self.ensemble:
+            self.ensemble.save(f"{path}/trees")
+        storage.write_text_atomic(spark, f"{path}/params.json", json.dumps({"vocab": self.vocab, "n_trees": self.n_trees}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RankerModel":
         params = json.loads(storage.read_text(spark, f"{path}/params.json"))
-        trees = [DecisionTreeRegressionModel.load(f"{path}/tree-{n:04d}") for n in range(params["n_trees"])]
-        return cls(trees, params["learning_rate"], params["vocab"])
+        return cls(GBTRegressionModel.load(f"{path}/trees") if params["n_trees"] else None, params["vocab"])
 
 
 def fit_vocab(df: DataFrame) -> dict:
@@ -143,32 +145,42 @@ def assemble(df: DataFrame, vocab: dict) -> DataFrame:
 
 
 def fit_ranker(dataset: DataFrame, rounds: int = 100, learning_rate: float = 0.1, num_leaves: int = 50,
-               min_data_in_leaf: int = 20, min_sum_hessian_in_leaf: float = 100.0,
-               checkpoint_every: int = 5) -> RankerModel:
-    """Train LambdaMART on ``dataset`` (source, user_id, business_id, label, ranker features)."""
-    spark = dataset.sparkSession
-    ensure_checkpoint_dir(spark)
+               min_data_in_leaf: int = 20, min_sum_hessian_in_leaf: float = 1.0,
+               checkpoint_every: int = 10) -> RankerModel:
+    """Train LambdaMART on ``dataset`` (source, user_id, business_id, label, ranker features).
+
+    A set whose hessians sum to less than two leaves need can't be split: the model then has no trees,
+    scores every row 0, and a warning says so.
+    """
+    ensure_checkpoint_dir(dataset.sparkSession)
     vocab = fit_vocab(dataset)
     depth = max(1, math.floor(math.log2(num_leaves)))
     data = assemble(dataset.select(*ROW_KEY, "label", *RANKER_FEATURES), vocab) \
-        .select(*ROW_KEY, "label", "features").withColumn("score", F.lit(0.0)).checkpoint(eager=True)
+        .select(*ROW_KEY, "label", "features", F.lit(0.0).alias("score")).repartition("user_id").checkpoint()
     trees: list[DecisionTreeRegressionModel] = []
+    previous = None
     for n in range(rounds):
-        grads = lambda_gradients(data, "score")
-        train = (grads.where(F.col("hessian") > 0)
-                 .withColumn("target", F.col("gradient") / F.col("hessian")))
-        total_h = train.agg(F.sum("hessian")).first()[0] or 0.0
+        rows = lambda_gradients(data, "score").persist()
+        total_h = rows.agg(F.sum("hessian")).first()[0] or 0.0
+        if previous is not None:
+            previous.unpersist()
+        previous = rows
         if total_h <= 0 or min_sum_hessian_in_leaf / total_h >= 0.5:
             break
+        train = rows.where("hessian > 0").withColumn("target", F.col("gradient") / F.col("hessian"))
         tree = DecisionTreeRegressor(
-            featuresCol="features", labelCol="target", weightCol="hessian", maxDepth=depth,
+            featuresCol="features", labelCol="target", weightCol="hessian", predictionCol="_t", maxDepth=depth,
             minInstancesPerNode=min_data_in_leaf, minWeightFractionPerNode=min_sum_hessian_in_leaf / total_h,
             maxBins=64, seed=n).fit(train)
         if tree.numNodes <= 1:
             break
         trees.append(tree)
-        data = (tree.setPredictionCol("_t").transform(data)
-                .withColumn("score", F.col("score") + F.lit(learning_rate) * F.col("_t")).drop("_t"))
+        data = tree.transform(rows).select(
+            *ROW_KEY, "label", "features", (F.col("score") + learning_rate * F.col("_t")).alias("score"))
         if (n + 1) % checkpoint_every == 0:
-            data = data.checkpoint(eager=True)
-    return RankerModel(trees, learning_rate, vocab)
+            data = data.checkpoint()
+    if previous is not None:
+        previous.unpersist()
+    if not trees:
+        warnings.warn("the ranking set is too small for any split, so the ranker has no trees", stacklevel=2)
+    return RankerModel.of_trees(trees, learning_rate, vocab)

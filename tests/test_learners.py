@@ -1,11 +1,14 @@
-"""The learners: WARP factorisation learns a planted taste split; saved tables load back unchanged."""
+"""The learners: the factor model and the ranker learn planted tastes; saved ones load back unchanged."""
 
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from savorank.models import warp
+from savorank.models import lambdarank, warp
+from savorank.operators import metrics
+from savorank.operators.features import CATEGORICAL, RANKER_FEATURES
 from savorank.session import fresh_dir
 from savorank.sources import storage
 
@@ -75,3 +78,36 @@ def test_materialize_reads_back_what_it_wrote(spark):
     path = fresh_dir(spark, "materialize") + "/t"
     back = storage.materialize(df, path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def ranking_set(spark, users: int):
+    """Made up for the test: each user has six pairs and likes the three venues with more stars."""
+    rng = np.random.default_rng(7)
+    rows = []
+    for u in range(users):
+        stars = rng.permutation(6)
+        rows += [("train2", f"u{u}", f"b{i}", int(stars[i] >= 3), float(stars[i]), float(rng.integers(9)),
+                  "full_bar" if i % 2 else None) for i in range(6)]
+    df = spark.createDataFrame(rows, "source string, user_id string, business_id string, label int, "
+                                     "business_stars double, fans double, alcohol string")
+    missing = [c for c in RANKER_FEATURES if c not in df.columns]
+    return df.withColumns({c: F.lit(None).cast("string" if c in CATEGORICAL else "double") for c in missing})
+
+
+def test_ranker_learns_and_loads_back(spark):
+    rows = ranking_set(spark, 60)
+    ranker = lambdarank.fit_ranker(rows, rounds=3)
+    assert ranker.n_trees == 3
+    scored = ranker.transform(rows).select("user_id", "business_id", "label", "score")
+    assert metrics.mean_auc(metrics.auc_per_user(scored)).first().mean_auc > 0.95
+    root = f"{fresh_dir(spark, 'ranker')}/saved"
+    ranker.save(spark, root)
+    again = lambdarank.RankerModel.load(spark, root).transform(rows).select("user_id", "business_id", "label", "score")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scored.collect()))
+
+
+def test_ranker_warns_when_no_tree_can_split(spark):
+    rows = ranking_set(spark, 1)
+    with pytest.warns(UserWarning, match="no trees"):
+        ranker = lambdarank.fit_ranker(rows, rounds=3)
+    assert {r.score for r in ranker.transform(rows).collect()} == {0.0}
