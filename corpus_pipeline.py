@@ -46,7 +46,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the documents as token files and return them: id, position of the first token, length and tokens."""
-    return jobs.write_and_read_tokens(spark, docs)
+    # Python workers still hold memory of the stages before, so each remembers fewer words than it could alone.
+    return jobs.write_and_read_tokens(spark, docs, most_words=250_000)
 
 
 STAGES = [

@@ -24,7 +24,7 @@ K1, B = 1.2, 0.75
 BLOCK_ITEMS = 16
 #: Bytes of item text in one index, which is sent to every task; more items make more indexes.
 INDEX_BYTES = 64 << 20
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 
 #: ASCII punctuation parts words here, so a copied question is found whatever marks surround its words.
 SEPARATORS = WHITE.copy()

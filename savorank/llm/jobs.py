@@ -51,11 +51,12 @@ def _token_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                          ["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
-def write_and_read_tokens(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def write_and_read_tokens(spark: SparkSession, documents: DataFrame,
+                          most_words: int = token_files.MOST_WORDS) -> DataFrame:
     """Write documents as token files to the shared folder and read them back."""
     path = f"{fresh_dir(spark, 'tokens')}/documents"
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    token_files.write_tokens(documents, path, tokenizer, END_ID, by_word=True)
+    token_files.write_tokens(documents, path, tokenizer, END_ID, by_word=True, most_words=most_words)
     return token_files.read_tokens(spark, path)
 
 

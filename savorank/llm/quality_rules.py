@@ -27,7 +27,7 @@ SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered_words", "longest_repeat"]
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 
 
 def _repeated(keys: np.ndarray) -> np.ndarray:

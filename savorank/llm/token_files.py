@@ -30,8 +30,8 @@ WRITE_OPTIONS = {
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "2000",
 }
-#: Words that a Python worker remembers, at about 150 bytes each.
-_MOST_WORDS = 1_000_000
+#: Words that each Python worker remembers, at about 150 bytes each. Fewer take less memory and more time.
+MOST_WORDS = 1_000_000
 
 
 class WordEncoder(dict):
@@ -42,12 +42,13 @@ class WordEncoder(dict):
     that occur again are taken back; the rest is forgotten at the next turn.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, most_words: int = MOST_WORDS):
         super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.model = self.tokenizer.model
+        self.most_words = most_words
         self.older: dict[str, bytes] = {}
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         #: How byte-level models spell bytes that have no printable character.
@@ -74,7 +75,7 @@ class WordEncoder(dict):
         ids = self.older.pop(word, None)
         if ids is None:
             ids = self._work_out(word)
-        if len(self) >= _MOST_WORDS // 2:
+        if len(self) >= self.most_words // 2:
             self.older = dict(self)
             self.clear()
         self[word] = ids
@@ -85,16 +86,16 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def _word_encoder(spec: str) -> WordEncoder:
+def _word_encoder(spec: str, most_words: int) -> WordEncoder:
     """One for each Python worker, which serves many tasks."""
-    return WordEncoder(spec)
+    return WordEncoder(spec, most_words)
 
 
-def _encode(spec: str, end_id: int, by_word: bool):
+def _encode(spec: str, end_id: int, by_word: bool, most_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        encoder = _word_encoder(spec) if by_word else None
+        encoder = _word_encoder(spec, most_words) if by_word else None
         tokenizer = None if by_word else Tokenizer.from_str(spec)
         end, before = np.array([end_id], "<u4").tobytes(), 0
         part = TaskContext.get().partitionId()
@@ -119,17 +120,18 @@ def _encode(spec: str, end_id: int, by_word: bool):
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id",
-                 text_column: str = "text", by_word: bool = False) -> None:
+                 text_column: str = "text", by_word: bool = False, most_words: int = MOST_WORDS) -> None:
     """Encode every whole text, append ``end_id``, and write the ids in ascending id order to ``path``.
 
     The tokenizer file is read here and sent along, so executors need no copy. ``by_word`` looks words up
-    instead of encoding whole texts; see ``WordEncoder`` for the tokenizers that allow it. Null texts count as
+    instead of encoding whole texts; see ``WordEncoder`` for the tokenizers that allow it. ``most_words`` bounds what
+    each Python worker remembers. Null texts count as
     empty. Rows without an id come first; rows that repeat an id lie together, ordered by text.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     (rows.repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id", F.xxhash64("text"))
-     .mapInArrow(_encode(Path(tokenizer_file).read_text(encoding="utf-8"), end_id, by_word),
+     .mapInArrow(_encode(Path(tokenizer_file).read_text(encoding="utf-8"), end_id, by_word, most_words),
                  f"id {kind}, part int, part_start long, n_tokens long, tokens array<int>")
      .write.options(**WRITE_OPTIONS).parquet(path))
 
