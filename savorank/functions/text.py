@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # The nine ambience keys the recommender uses as flags.
 AMBIENCE_KEYS = ["romantic", "intimate", "classy", "hipster", "divey", "touristy", "trendy", "upscale", "casual"]
 
+#: Characters that ``split_list`` trims from its pieces.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 # One dict entry: an optionally u-prefixed quoted key, a colon and True, False or None.
 _ENTRY = r"\s*u?'([^']*)'\s*:\s*(True|False|None)\s*"
 _ENTRY_NOGROUP = r"\s*u?'[^']*'\s*:\s*(?:True|False|None)\s*"
@@ -75,14 +78,9 @@ def unquote(c: Column) -> Column:
     return F.when(c.rlike(r"(?s)'.*'"), F.regexp_extract(c, r"(?s)'(.*)'", 1))
 
 
-def none_to_null(c: Column, token: str = "None") -> Column:
-    """Null for cells exactly equal to ``token`` (the dump's spelling of missing)."""
-    return F.nullif(c, F.lit(token))
-
-
 def split_list(c: Column, none_token: str = "None") -> Column:
     """Split a comma list into trimmed, non-empty pieces; ``None`` or null give an empty array."""
-    pieces = F.transform(F.split(c, ","), lambda x: F.trim(x))
+    pieces = F.transform(F.split(c, ","), lambda x: F.btrim(x, F.lit(WHITE_SPACE)))
     return F.when(c.isNull() | (c == none_token), F.array().cast("array<string>")) \
         .otherwise(F.filter(pieces, lambda x: F.length(x) > 0))
 

@@ -24,11 +24,3 @@ def folded_score(p: Column, bu: Column, q: Column, bi: Column) -> Column:
 def additive_score(p: Column, bu: Column, q: Column, bi: Column) -> Column:
     """p . q + bu + bi: the form the factor model is trained in."""
     return dot(p, q) + bu + bi
-
-
-def add_arrays(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x + y)
-
-
-def scale_array(a: Column, s: Column) -> Column:
-    return F.transform(a, lambda x: x * s)

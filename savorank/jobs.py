@@ -18,7 +18,7 @@ from savorank.models import lambdarank, warp
 from savorank.operators import candidates, cleaning, encoding, features, metrics, ratings, scoring, social, splits
 from savorank.operators.ratings import PAIR
 from savorank.plans import ingest, single_level, two_level
-from savorank.session import fresh_dir
+from savorank.session import fresh_dir, output_dir
 from savorank.sources import storage
 from savorank.sources.tables import read_capped, read_dump
 from savorank.streaming import ratings as streaming
@@ -31,13 +31,14 @@ class Inputs:
     job (features, splits, social flags). With ``stage=True`` each is written once to a fresh
     folder under the shared folder when first used and read back, so the review dump is scanned
     once per derived table rather than once per branch, and a lost executor recomputes nothing
-    upstream of them.
+    upstream of them. ``dump_format`` is parquet or json (JSON Lines).
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, stage: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, stage: bool = True, dump_format: str = "parquet"):
         self.spark = spark
         self.data_dir = data_dir
         self.stage = stage
+        self.dump_format = dump_format
 
     def _staged(self, df: DataFrame, name: str) -> DataFrame:
         if not self.stage:
@@ -45,7 +46,7 @@ class Inputs:
         return storage.materialize(df, f"{fresh_dir(self.spark, 'inputs')}/{name}")
 
     def dump(self, name: str) -> DataFrame:
-        return read_dump(self.spark, self.data_dir, name)
+        return read_dump(self.spark, self.data_dir, name, self.dump_format)
 
     @cached_property
     def venues(self) -> DataFrame:
@@ -139,9 +140,11 @@ def capped_review_read(spark: SparkSession, data_dir: str, cap: int = 10_000_000
     return read_capped(reviews, cap)
 
 
-def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_quarantine(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write usable and unusable reviews apart and return the unusable ones with their reasons."""
     inp = Inputs(spark, data_dir)
-    return ratings.review_quarantine(inp.reviews, inp.venues, inp.reviewers)
+    return ingest.quarantine_reviews(spark, inp.reviews, inp.venues, inp.reviewers,
+                                     out_root or output_dir(spark, "reviews", data_dir))
 
 
 # ---------------------------------------------------------------- pairs and splits
@@ -404,12 +407,11 @@ def ranking_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return candidates.query_group_sizes(_ranking_dataset(Inputs(spark, data_dir)))
+    return candidates.query_group_sizes(candidates.ranking_rows(mine_candidates(spark, data_dir)))
 
 
 def lambda_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
-    dataset = _ranking_dataset(Inputs(spark, data_dir))
-    return lambdarank.lambda_gradients(dataset.select("source", *PAIR, "label")) \
+    return lambdarank.lambda_gradients(candidates.ranking_rows(mine_candidates(spark, data_dir))) \
         .select("source", *PAIR, "label", "gradient", "hessian")
 
 
@@ -463,10 +465,12 @@ def train_factor_model(spark: SparkSession, data_dir: str, rank: int = 50, epoch
                                        "bias", "factors")))
 
 
-def raw_to_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+def raw_to_clean_tables(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                        dump_format: str = "parquet") -> DataFrame:
+    """Write the clean tables under ``out_root``, by default one folder per data_dir; a rerun replaces them."""
+    inp = Inputs(spark, data_dir, dump_format=dump_format)
     return ingest.raw_to_clean_tables(spark, inp.venues, inp.reviews, inp.reviewers,
-                                      fresh_dir(spark, "clean-tables"))
+                                      out_root or output_dir(spark, "clean", data_dir))
 
 
 def single_level_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,36 +484,42 @@ def single_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return single_level.run(spark, Inputs(spark, data_dir).pairs, fresh_dir(spark, "single-level"))
 
 
-def _two_level(spark: SparkSession, data_dir: str, stages: list[str], run_root: str | None = None) -> str:
-    inp = Inputs(spark, data_dir)
-    root = run_root or fresh_dir(spark, "two-level")
-    two_level.run(spark, inp.pairs, inp.profiles, inp.restaurants, inp.reviewers, inp.ratings, root, stages)
-    return root
+def two_level_job(spark: SparkSession, data_dir: str, stages: list[str] | None = None, run_root: str | None = None,
+                  resume: bool = True, **training) -> DataFrame:
+    """Run the named stages (all by default) in ``run_root``, a new folder by default: one row per stage.
+
+    The clean tables are written to the run folder first. With ``resume`` they and every stage that are complete
+    there are left as they are. ``training`` goes to ``two_level.run`` (rank, epochs, rounds).
+    """
+    run_root = run_root or fresh_dir(spark, "two-level")
+    clean = f"{run_root}/clean"
+    if not resume or storage.latest_commit(spark, clean) is None:
+        raw_to_clean_tables(spark, data_dir, clean)
+    restaurants, rated, profiles = (ingest.read_clean_table(spark, clean, name) for name in ingest.TABLES)
+    return two_level.run(spark, ratings.pair_ratings(rated), profiles, restaurants, Inputs(spark, data_dir).reviewers,
+                         rated, run_root, stages, resume, **training)
 
 
 def two_level_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _two_level(spark, data_dir, ["prepare"])
+    root = fresh_dir(spark, "two-level")
+    two_level_job(spark, data_dir, ["prepare"], root)
     split = storage.read_committed(spark, f"{root}/prepare", "split")
     feats = storage.read_committed(spark, f"{root}/prepare", "features")
     return split.select(*PAIR, "split", "label").join(feats.select(*PAIR, *features.PAIR_FEATURES), PAIR, "left")
 
 
 def first_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _two_level(spark, data_dir, ["prepare", "first_level"])
+    root = fresh_dir(spark, "two-level")
+    two_level_job(spark, data_dir, ["prepare", "first_level"], root)
     return storage.read_committed(spark, f"{root}/first_level", "candidates")
 
 
 def second_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _two_level(spark, data_dir, two_level.STAGES)
+    root = fresh_dir(spark, "two-level")
+    two_level_job(spark, data_dir, run_root=root)
     return storage.read_committed(spark, f"{root}/second_level", "metrics")
 
 
-def two_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    return two_level.run(spark, inp.pairs, inp.profiles, inp.restaurants, inp.reviewers, inp.ratings,
-                         fresh_dir(spark, "two-level"))
-
-
 # ---------------------------------------------------------------- streaming
 
 def streaming_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

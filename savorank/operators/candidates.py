@@ -50,15 +50,19 @@ def label_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.where(F.col("pool") == "train2").select(*PAIR, "score", "rank", "label")
 
 
+def ranking_rows(candidates: DataFrame) -> DataFrame:
+    """Hard negatives (source train1) and labelled train2 candidates: source, pair and label."""
+    return (hard_negatives(candidates).select(F.lit("train1").alias("source"), *PAIR, "label")
+            .unionByName(label_candidates(candidates).select(F.lit("train2").alias("source"), *PAIR, "label")))
+
+
 def ranking_dataset(candidates: DataFrame, features: DataFrame) -> DataFrame:
-    """Hard negatives (source train1) and labelled train2 candidates with the pair's features.
+    """``ranking_rows`` with the pair's features.
 
     The query group is user_id; ids, source and the first-level score are not features.
     """
-    rows = (hard_negatives(candidates).select(F.lit("train1").alias("source"), *PAIR, "label")
-            .unionByName(label_candidates(candidates).select(F.lit("train2").alias("source"), *PAIR, "label")))
     feats = features.select(*PAIR, *RANKER_FEATURES)
-    return rows.join(feats, PAIR, "left").select("source", *PAIR, "label", *RANKER_FEATURES)
+    return ranking_rows(candidates).join(feats, PAIR, "left").select("source", *PAIR, "label", *RANKER_FEATURES)
 
 
 def query_group_sizes(dataset: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from savorank.operators.ranking import rank_within
-from savorank.operators.ratings import PAIR
 
 
 def fit_dictionary(df: DataFrame, col: str, side: str | None = None) -> DataFrame:
@@ -81,7 +80,3 @@ def sparse_entries(df: DataFrame, id_col: str, cols: list[str]) -> DataFrame:
     casted = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols])
     return (casted.unpivot([id_col], cols, "feature", "value")
             .where(F.col("value").isNotNull() & (F.col("value") != 0)))
-
-
-def pair_index(split: DataFrame) -> DataFrame:
-    return split.select(*PAIR)

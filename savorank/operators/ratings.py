@@ -51,8 +51,9 @@ def pair_aggregates(rated_reviews: DataFrame) -> DataFrame:
 
 
 def pair_ratings(rated_reviews: DataFrame) -> DataFrame:
-    """One row per rated pair: rating (mean stars), n_reviews, label = rating >= 4."""
-    return pair_aggregates(rated_reviews).select(*PAIR, "rating", "n_reviews", "label")
+    """One row per rated pair: rating (mean stars), n_reviews, label = rating >= 4. Needs no review dates."""
+    undated = rated_reviews.withColumn("date", F.lit(None).cast("timestamp"))
+    return pair_aggregates(undated).select(*PAIR, "rating", "n_reviews", "label")
 
 
 def pair_counts(pairs: DataFrame) -> DataFrame:
@@ -79,18 +80,15 @@ def min_support(pairs: DataFrame, support: int = 5) -> DataFrame:
     return pairs.join(users, "user_id", "left_semi").join(venues, "business_id", "left_semi")
 
 
-REVIEW_REASONS = ["null_stars", "bad_stars", "unknown_venue", "unknown_user"]
-
-
-def review_quarantine(reviews: DataFrame, venues: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per review_id and each reason it cannot be used.
+def check_reviews(reviews: DataFrame, venues: DataFrame, users: DataFrame) -> DataFrame:
+    """Each review once, with ``reasons``: why it cannot be used, an empty array for a usable one.
 
     Reasons: null_stars, bad_stars (not one of 1..5), unknown_venue, unknown_user. Id checks
-    are left outer joins to the id columns; copies of a review count once.
+    are left outer joins to the distinct ids.
     """
-    known_venue = venues.select("business_id").withColumn("_venue_known", F.lit(True))
-    known_user = users.select("user_id").withColumn("_user_known", F.lit(True))
-    checked = (reviews.select("review_id", "user_id", "business_id", "stars").dropDuplicates(["review_id"])
+    known_venue = venues.select("business_id").distinct().withColumn("_venue_known", F.lit(True))
+    known_user = users.select("user_id").distinct().withColumn("_user_known", F.lit(True))
+    checked = (reviews.select(*RATING_COLUMNS).dropDuplicates(["review_id"])
                .join(known_venue, "business_id", "left")
                .join(known_user, "user_id", "left"))
     reasons = F.array(
@@ -99,9 +97,14 @@ def review_quarantine(reviews: DataFrame, venues: DataFrame, users: DataFrame) -
         F.when(F.col("_venue_known").isNull(), F.lit("unknown_venue")),
         F.when(F.col("_user_known").isNull(), F.lit("unknown_user")),
     )
-    return (checked.select("review_id", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")))
+    return checked.select(*RATING_COLUMNS, F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
+
+
+def review_quarantine(checked: DataFrame) -> DataFrame:
+    """One row per review_id and reason, from ``check_reviews`` output."""
+    return checked.select("review_id", F.explode("reasons").alias("reason"))
 
 
-def usable_reviews(reviews: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Reviews with no quarantine reason."""
-    return reviews.join(quarantine.select("review_id"), "review_id", "left_anti")
+def usable_reviews(checked: DataFrame) -> DataFrame:
+    """Reviews without a reason, from ``check_reviews`` output."""
+    return checked.where(F.size("reasons") == 0).drop("reasons")

@@ -15,12 +15,18 @@ from savorank.sources import storage
 TABLES = ["clean_restaurants", "ratings", "profiles"]
 
 
-def clean_tables(venues: DataFrame, reviews: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
-    """The three clean tables, as lazy DataFrames, in the order they are derived."""
-    restaurants = cleaning.clean_restaurants(cleaning.select_restaurants(venues))
-    rated = ratings.extract_ratings(reviews, restaurants)
-    profiles = ratings.extract_profiles(users, rated)
-    return {"clean_restaurants": restaurants, "ratings": rated, "profiles": profiles}
+def quarantine_reviews(spark: SparkSession, reviews: DataFrame, venues: DataFrame, users: DataFrame,
+                       out_root: str) -> DataFrame:
+    """Write ``usable`` reviews and the ``quarantine`` (review_id, reason) as two tables; return the second.
+
+    The reviews are checked once; both tables are derived from the written ``checked`` table.
+    """
+    storage.commit_tables(spark, out_root, {
+        "checked": ratings.check_reviews(reviews, venues, users),
+        "usable": lambda written: ratings.usable_reviews(written["checked"]),
+        "quarantine": lambda written: ratings.review_quarantine(written["checked"]),
+    })
+    return storage.read_committed(spark, out_root, "quarantine")
 
 
 def raw_to_clean_tables(spark: SparkSession, venues: DataFrame, reviews: DataFrame, users: DataFrame,
@@ -39,4 +45,5 @@ def raw_to_clean_tables(spark: SparkSession, venues: DataFrame, reviews: DataFra
 
 
 def read_clean_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """One of ``TABLES`` as the newest complete run under ``out_root`` wrote it."""
     return storage.read_committed(spark, out_root, name)

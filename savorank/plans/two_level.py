@@ -98,6 +98,8 @@ def run(spark: SparkSession, pairs: DataFrame, profiles: DataFrame, restaurants:
     """Run the requested stages (all by default) under ``run_root``; one row per stage:
     (stage, status ran|skipped, rows_written)."""
     wanted = stages or STAGES
+    if unknown := set(wanted) - set(STAGES):
+        raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
     report = []
     for stage in STAGES:
         if stage not in wanted:
@@ -108,6 +110,7 @@ def run(spark: SparkSession, pairs: DataFrame, profiles: DataFrame, restaurants:
             report.append((stage, "skipped", sum(t["rows"] for t in done["tables"].values())))
             continue
         if stage == "prepare":
+            pairs = storage.materialize(pairs, f"{root}/pairs-{storage.fresh_name()}")
             record = storage.commit_tables(spark, root, prepare(pairs, profiles, restaurants, users, ratings))
         elif stage == "first_level":
             split = storage.read_committed(spark, f"{run_root}/prepare", "split")

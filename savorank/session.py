@@ -52,6 +52,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/savorank-runs/{name}-{uuid.uuid4().hex}"
 
 
+def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder under the shared folder where job ``name`` keeps its output for ``data_dir``, the same in every run."""
+    return f"{shared_dir(spark)}/savorank-tables/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     shared_dir(spark)

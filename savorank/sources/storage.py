@@ -35,11 +35,6 @@ def fresh_name() -> str:
     return uuid.uuid4().hex
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from savorank.sources.schemas import DUMPS
 
 
-def read_dump(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
-    """Read dump ``name`` (venues, reviewers, venue_reviews, ...) stored as ``<data_dir>/<name>.parquet``.
+def read_dump(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read dump ``name`` (venues, reviewers, venue_reviews, ...) stored as ``<data_dir>/<name>.<fmt>``.
 
-    With ``declared`` the reader applies the declared schema, so a changed dump fails at the scan.
+    ``fmt`` is parquet or json (JSON Lines). The declared schema is applied, so a changed dump fails at the scan.
     """
-    reader = spark.read
-    if declared and name in DUMPS:
-        reader = reader.schema(DUMPS[name])
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.{fmt}"
+    if fmt == "json":
+        return read_jsonl(spark, path, DUMPS[name])
+    return spark.read.schema(DUMPS[name]).parquet(path)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema=None, fail_fast: bool = True) -> DataFrame:

@@ -91,9 +91,10 @@ top_test AS (
     FROM test_scored
 ),
 edges AS (
-    SELECT DISTINCT user_id, trim(f) AS friend_id
-    FROM (SELECT user_id, unnest(string_split(friends, ',')) AS f FROM reviewers WHERE friends <> 'None')
-    WHERE length(trim(f)) > 0
+    SELECT DISTINCT user_id, f AS friend_id
+    FROM (SELECT user_id, trim(unnest(string_split(friends, ',')), concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13))) AS f
+          FROM reviewers WHERE friends <> 'None')
+    WHERE length(f) > 0
 ),
 flagged AS (
     SELECT d.user_id, d.business_id, d.split,
