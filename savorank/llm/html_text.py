@@ -2,7 +2,8 @@
 
 A page is a sequence of words and tags. Words score positive and tags negative; how much a tag costs is learned
 from pages that mark their article, by how seldom it stands inside one. One linear scan (Kadane's) finds the
-best region. Parts that are never article text, such as menus or scripts, score nothing and are left out.
+best region. Parts that aren't article text, such as menus or scripts, score nothing and are left out, unless they
+wrap the article.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,21 +23,44 @@ TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
     r"|<(script|style|noscript|template|textarea|title|iframe|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+ATTRIBUTES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements that only stand inside a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that are never article text.
-SKIPPED = frozenset("aside button dialog footer form head menu nav object select".split())
-#: Words in a class, id or role that mark what isn't article text.
-SKIPPED_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent "
-    "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices "
-    "notification popup promo promotion related replies reply search share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split())
+#: Elements that are never article text, and those that seldom are: some pages wrap their whole content in a form.
+NEVER_TEXT = frozenset("button footer head menu nav select".split())
+SELDOM_TEXT = frozenset("aside dialog form object".split())
+COMMENT_NAMES = frozenset("comment comments comment-body comment-list commentlist comments-area disqus disqus-thread".split())
+#: Whole names in a class, id or role that mark what seldom is article text.
+UNWANTED_IDS = COMMENT_NAMES | frozenset(
+    "ad ads advert adverts advertisement ad-container ad-slot breadcrumb breadcrumbs contentinfo cookie-banner "
+    "cookie-consent cookie-notice masthead nav navbar main-nav related-articles related-posts share-buttons sidebar "
+    "site-footer site-nav social-share sponsored widget-area".split())
+#: These can also be the topic of a part of an article, whose id then is a link target.
+UNWANTED_NAMES = UNWANTED_IDS | frozenset(
+    "advertising alert banner consent cookie cookies footer menu modal navigation newsletter notice notices notification "
+    "popup promo promotion related replies reply search share sharing social sponsor subscribe toolbar widget".split())
+LINK_TARGETS = frozenset("section h1 h2 h3 h4 h5 h6".split())
+#: An unwanted element with more than this part of a page's words holds the page's text.
+MOST_WORDS = 0.8
+
+#: Elements that may lack an end tag.
+OPEN_ENDED = frozenset("body caption dd dt head html li optgroup option p tbody td tfoot th thead tr".split())
+_PARTS_OF_TABLE = ("caption", "thead", "tbody", "tfoot")
+#: The open elements that a start tag ends; those in ``ENDS_PARAGRAPH`` also end a paragraph.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "optgroup": ("option", "optgroup"),
+        "td": ("td", "th", "caption"), "th": ("td", "th", "caption"), "tr": ("tr", "td", "th", "caption"),
+        **dict.fromkeys(_PARTS_OF_TABLE, (*_PARTS_OF_TABLE, "tr", "td", "th"))}
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 "
+    "h4 h5 h6 header hr li main menu nav ol p pre section summary table ul".split())
+#: A tag ends no element outside the innermost of these.
+SCOPES = {"li": ("ul", "ol", "menu", "td", "th"), "dt": ("dl", "td", "th"), "dd": ("dl", "td", "th"), "table": (),
+          "option": ("select",), "optgroup": ("select",), **dict.fromkeys((*_PARTS_OF_TABLE, "tr", "td", "th"), ("table",))}
+SCOPE = ("td", "th", "caption")
 MARKS_ARTICLE = ("article", "main")
 #: Elements whose cost is learned; any other costs the least.
 LEARNED = INLINE | VOID | frozenset(
@@ -49,45 +74,140 @@ LEAST_COST, MOST_COST = 0.01, 200.0
 SMOOTHING = 5e-6
 
 
-def _skips(name: str, attributes: str, in_article: bool) -> bool:
-    if name in SKIPPED or (name == "header" and not in_article):
+def _unwanted(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's tag, class, id or role says that it seldom is article text."""
+    if name in NEVER_TEXT or name in SELDOM_TEXT or (name == "header" and not in_article):
         return True
-    if "=" not in attributes or name in ("html", "body", *MARKS_ARTICLE) and "comment" not in attributes.lower():
+    if "=" not in attributes or name in ("html", "body", "main"):
         return False
-    values = " ".join(a or b or c for a, b, c in ATTRIBUTES.findall(attributes)).lower()
-    return not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", values))
+    for kind, *values in ATTRIBUTES.findall(attributes):
+        names = UNWANTED_IDS if kind.lower() == "id" and (in_article or name in LINK_TARGETS) else UNWANTED_NAMES
+        if not (COMMENT_NAMES if name == "article" else names).isdisjoint("".join(values).lower().replace("_", "-").split()):
+            return True
+    return False
+
+
+class _Page:
+    """A page's texts and tags in order, with the extent of its unwanted elements."""
+
+    def __init__(self, page: str):
+        self.parts: list[tuple[str, str]] = []
+        self.unwanted: list[tuple[int, int, str, bool]] = []  # first part, end, tag, whether an article is next to it
+        self.first: dict[str, int] = {}  # the part where the first main, article and h1 start
+        self._open: list[tuple[str, tuple[int, int, int] | None]] = []
+        self._places: dict[str, list[int]] = {}
+        self._blocks: list[int] = []
+        self._articles = self._around = 0  # all so far, and those still open
+        at = 0
+        for token in TOKENS.finditer(page):
+            self._text(page[at:token.start()])
+            at = token.end()
+            if token[3]:
+                (self._end_tag if token[2] else self._start_tag)(token[3].lower(), token[4])
+        self._text(page[at:])
+        self._close(0)
+        self.unwanted = [(start, end, name, self._articles > known) for start, end, name, known in self.unwanted]
+
+    def _text(self, text: str) -> None:
+        if text:
+            if self._places.get("head") and not text.isspace():
+                self._close(self._places["head"][-1])
+            self.parts.append(("text", text))
+
+    def _innermost(self, names: tuple[str, ...]) -> int:
+        return max((self._places[n][-1] for n in names if self._places.get(n)), default=-1)
+
+    def _place(self, name: str) -> int:
+        """Where the open element is that a tag can end, or -1."""
+        places = self._places.get(name)
+        if not places:
+            return -1
+        if name in INLINE:
+            outer = self._blocks[-1] if self._blocks else -1
+        else:
+            outer = self._innermost(SCOPES.get(name, SCOPE))
+        return places[-1] if places[-1] > outer else -1
+
+    def _close(self, depth: int, tag: str = "") -> None:
+        """End all open elements from ``depth`` on, the outermost of them by its end tag if ``tag`` is given."""
+        while len(self._open) > depth:
+            name, start = self._open.pop()
+            self._places[name].pop()
+            if name not in INLINE:
+                self._blocks.pop()
+            by_tag = tag and len(self._open) == depth
+            if by_tag or name in MARKS_ARTICLE:
+                self.parts.append((name, "/"))
+            if name in MARKS_ARTICLE and not start:
+                self._around -= 1
+            if start and (by_tag or name in OPEN_ENDED):  # another one without its end tag could take in the whole page
+                first, around, before = start
+                self.unwanted.append((first, len(self.parts), name, around + self._articles - before))
+
+    def _end_tag(self, name: str, _: str) -> None:
+        at = self._place(name)
+        if at >= 0:
+            self._close(at, name)
+        elif name not in MARKS_ARTICLE:
+            self.parts.append((name, "/"))
+
+    def _start_tag(self, name: str, attributes: str) -> None:
+        if self._places.get("head") and name not in ("base", "link", "meta"):
+            self._close(self._places["head"][-1])
+        ended = [self._place(n) for n in ENDS.get(name, ())]
+        if name in ENDS_PARAGRAPH:
+            ended.append(self._place("p"))
+        ended = [at for at in ended if at >= 0]
+        if ended:
+            self._close(min(ended))
+        if name not in VOID:
+            unwanted = _unwanted(name, attributes, self._around > 0)
+            self._places.setdefault(name, []).append(len(self._open))
+            if name not in INLINE:
+                self._blocks.append(len(self._open))
+            self._open.append((name, (len(self.parts), self._around, self._articles) if unwanted else None))
+            if name in MARKS_ARTICLE and not unwanted:
+                self._articles += 1
+                self._around += 1
+                self.first.setdefault(name, len(self.parts))
+            elif name == "h1":
+                self.first.setdefault(name, len(self.parts))
+        self.parts.append((name, ""))
+
+
+def _left_out(page: _Page) -> list[tuple[int, int]]:
+    """The unwanted elements but those that hold the page's article: its first main, article or h1, or most words."""
+    holds = lambda start, end, names: any(start <= page.first.get(n, -1) < end for n in names)
+    article = MARKS_ARTICLE[-1:] if "main" in page.first else MARKS_ARTICLE
+    gone = [(start, end) for start, end, name, _ in page.unwanted if name in NEVER_TEXT and not holds(start, end, article)]
+    others = [(start, end, beside) for start, end, name, beside in page.unwanted
+              if name not in NEVER_TEXT and not holds(start, end, (*MARKS_ARTICLE, "h1"))]
+    if not all(beside for *_, beside in others):
+        sizes = [len(text.split()) if name == "text" else 0 for name, text in page.parts]
+        at = 0
+        for start, end in sorted(gone):
+            if start >= at:  # not inside the one before
+                sizes[start:end] = [0] * (end - start)
+                at = end
+        sums = [0, *accumulate(sizes)]
+        others = [(start, end, beside) for start, end, beside in others
+                  if beside or sums[end] - sums[start] <= MOST_WORDS * sums[-1]]
+    return sorted(gone + [(start, end) for start, end, _ in others])
 
 
 def page_parts(page: str) -> Iterator[tuple[str, str]]:
-    """("text", characters) and (tag name, "" or "/") in page order, without skipped elements and comments."""
-    at, skipped, depth, articles = 0, None, 0, 0
-    last_closing: dict[str, int] = {}
-    for token in TOKENS.finditer(page):
-        if skipped is None and token.start() > at:
-            yield "text", page[at:token.start()]
-        at = token.end()
-        name, closing = (token[3] or "").lower(), token[2]
-        if not name:
-            continue
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = None
-                    yield "hr", ""  # what stood here parts the text around it
-            continue
-        if not closing and name not in VOID and _skips(name, token[4], articles > 0):
-            if name not in last_closing:
-                closings = re.finditer(rf"</{re.escape(name)}\s*>", page, re.I)
-                last_closing[name] = max((c.start() for c in closings), default=-1)
-            if last_closing[name] >= at:  # one that never closes skips nothing
-                skipped, depth = name, 1
-                continue
-        if name in MARKS_ARTICLE:
-            articles += -1 if closing else 1
-        yield name, closing or ""
-    if skipped is None and at < len(page):
-        yield "text", page[at:]
+    """("text", characters) and (tag name, "" or "/") in page order, without comments and elements that are left out.
+
+    Every ``article`` and ``main`` has both tags. ("gap", "") stands for what was left out.
+    """
+    read = _Page(page)
+    at = 0
+    for start, end in _left_out(read):
+        if start >= at:
+            yield from read.parts[at:start]
+            yield "gap", ""
+        at = max(at, end)
+    yield from read.parts[at:]
 
 
 def _count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

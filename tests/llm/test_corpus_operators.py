@@ -142,3 +142,29 @@ def test_main_text(spark):
     pages = spark.createDataFrame([(1, page, "x"), (2, None, "x"), (3, "", "x"), (4, "plain < text", "x")], "page_id long, html string, text string")
     assert {i: r.text for i, r in by_id(extract_text(pages), "page_id").items()} == {
         1: "A & B\nFirst bold text.\nLast.", 2: "", 3: "", 4: "plain < text"}
+
+
+def test_main_text_in_unwanted_wrappers():
+    text = "<h1>Title</h1><p>First part of it.<p>Second part of it."
+    for start, end in [('<form id="aspnetForm">', "</form>"), ('<div class="content no-sidebar">', "</div>"),
+                       ('<div class="widget">', "</div>"), ("<header>", "</header>")]:
+        page = f"<html><body><nav>Menu</nav>{start}{text}{end}<footer>Contact</footer></body></html>"
+        assert main_text(page, {}) == "Title\nFirst part of it.\nSecond part of it.", start
+    assert main_text(f'<body class="single comments-closed">{text}</body>', {}).startswith("Title\nFirst")
+    assert main_text(f'<form>{text.replace("h1", "h2")}</form>', {}).startswith("Title\nFirst")
+    parts = '<article><h2 id="related-work">Related</h2><p>Old work.</p><section id="search"><p>How to search.</p></section></article>'
+    assert main_text(parts, {}) == "Related\nOld work.\nHow to search."
+
+
+def test_main_text_without_end_tags():
+    assert main_text('<body><p class="notice">Note<p>First part of it.<p>Second.</body>', {}) == "First part of it.\nSecond."
+    assert main_text('<ul><li class="ad">Buy<li>One thing<li>Another</ul><table><tr><td class="ad">Buy<td>Cell<tr><td>Last</table>',
+                     {}) == "One thing\nAnother\nCell\nLast"
+    assert main_text("<head><meta name=a><p>Text after an open head<nav>Menu</nav><nav>never closed <p>and more", {}) == \
+        "Text after an open head\nnever closed\nand more"
+
+
+def test_long_comments_do_not_replace_the_article():
+    page = f"""<main><article><h1>Title</h1><p>{sentence(1, 50)}</p></article><section id="comments">
+    <article class="comment">{sentence(2, 900)}</article></section></main>"""
+    assert main_text(page, {}) == f"Title\n{sentence(1, 50)}"
