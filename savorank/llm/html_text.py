@@ -237,20 +237,27 @@ def tag_costs(pages: DataFrame, html_column: str = "html") -> dict[str, float]:
     for tag, inside, outside in counts:
         odds = (outside + least) / (inside + least)
         costs[tag] = LEAST_COST if odds <= 1 else min(MOST_COST, LEAST_COST + math.log(odds) ** 2)
-    return costs | {name: MOST_COST for name in MARKS_ARTICLE}
+    return costs
 
 
 def main_text(page: str, costs: dict[str, float]) -> str:
-    """The blocks of the best region, one to a line; white space inside a block is one space. Empty if there are none."""
+    """The blocks of the best region, one to a line; white space inside a block is one space. Empty if there are none.
+
+    Going from text in an ``article`` or ``main`` element to text outside all of them, or back, costs the most. Tags of
+    such elements inside another one, or between two with no text between them, cost the least.
+    """
     blocks: list[tuple[float, str]] = []
     pieces: list[str] = []
-    cost = 0.0
+    cost, articles, was_inside = 0.0, 0, False
 
     def close() -> None:
-        nonlocal cost
+        nonlocal cost, was_inside
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
+            if was_inside != (articles > 0):
+                cost += MOST_COST
+                was_inside = not was_inside
             blocks.append((cost, text))
             cost = 0.0
 
@@ -262,7 +269,11 @@ def main_text(page: str, costs: dict[str, float]) -> str:
             pieces.append(" ")
         elif name not in INLINE:
             close()
-        cost += costs.get(name, LEAST_COST)
+        if name in MARKS_ARTICLE:
+            articles += -1 if value else 1
+            cost += LEAST_COST
+        else:
+            cost += costs.get(name, LEAST_COST)
     close()
 
     best, span, total, first = 0.0, (0, 0), 0.0, 0

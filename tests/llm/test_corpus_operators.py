@@ -168,3 +168,11 @@ def test_long_comments_do_not_replace_the_article():
     page = f"""<main><article><h1>Title</h1><p>{sentence(1, 50)}</p></article><section id="comments">
     <article class="comment">{sentence(2, 900)}</article></section></main>"""
     assert main_text(page, {}) == f"Title\n{sentence(1, 50)}"
+
+
+def test_main_text_of_nested_and_neighbouring_articles():
+    one, two = sentence(1, 60), sentence(2, 30)
+    costs = {"article": 200.0, "main": 200.0}
+    assert main_text(f"<main><h1>Title</h1><article><p>{one}</article></main>", costs) == f"Title\n{one}"
+    assert main_text(f'<article>{one}</article><div class="ad">Buy</div><article>{two}</article>', costs) == f"{one}\n{two}"
+    assert main_text(f"<p>Before</p><article>{one}</article><p>After</p>", costs) == one
