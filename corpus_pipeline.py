@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to token files, one stage after the other.
 
 Each stage takes all documents that the one before kept, and its decisions take effect: rejected documents, later
-copies and documents with benchmark items go, and the mix repeats or drops documents. ``run`` writes each
+copies and documents with benchmark items go, and the mix repeats or drops documents. Every row is a document of its
+own, also if its doc_id is null or repeated. ``run`` writes each
 stage's result to the shared folder and reads it back, so a lost executor costs one stage at most.
 """
 
@@ -19,15 +20,29 @@ from savorank.session import fresh_dir
 from savorank.sources.storage import materialize
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row`` number. They are written, so that a task that runs again sees the same numbers."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), fresh_dir(spark, "numbered"))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     return judge_quality(docs).where("kept").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates (five-word shingles, similarity 0.8 or more)."""
-    later = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of near duplicates (five-word shingles, similarity 0.8 or more).
+
+    The first has the least doc_id; null comes last. Of rows that repeat a doc_id only near copies go.
+    """
+    rows = _numbered(spark, docs)
+    copies = near_duplicates(rows, "_row").where("_row != component_id").select("_row", "component_id")
+    copies = materialize(copies, fresh_dir(spark, "copies"))
+    members = copies.union(copies.select("component_id", "component_id").distinct())
+    named = rows.select("_row", "doc_id").join(members, "_row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    later = members.join(first.select("first._row"), "_row", "left_anti").select("_row")
+    return rows.join(later, "_row", "left_anti").select(docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,11 +52,15 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop whole documents, so that the sources come near their target weights."""
-    taken = mix_sources(docs).where("taken > 0")
-    copies = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    repeats = copies.where("copies > 0").select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    return docs.join(repeats, "doc_id").select(docs.columns)
+    """Repeat or drop whole documents, so that the sources come near their target weights.
+
+    Each row is repeated or dropped on its own, also one whose doc_id is null or repeated.
+    """
+    rows = _numbered(spark, docs)
+    taken = mix_sources(rows, "_row", order_column="doc_id").where("taken > 0")
+    copies = taken.select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    repeats = copies.where("copies > 0").select("_row", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return rows.join(repeats, "_row").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -67,25 +67,26 @@ def apportion(sources: DataFrame, seats: int) -> DataFrame:
 
 def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", weights: tuple[float, ...] = (5, 2, 1), percent: int = 150,
-                most_repeats: int = 2, seed: int = 11) -> DataFrame:
+                most_repeats: int = 2, seed: int = 11, order_column: str | None = None) -> DataFrame:
     """(id, size, source_size, target, taken) for every row; ``taken`` counts the words that the mix takes.
 
     A size is the number of words, 0 for null. Only the documents at the end of a source's quota are taken in
     part, so a source misses its target by about one block. Null is a source of its own. Rows that repeat an id
-    count on their own. The same input gives the same mix.
+    count on their own. The same input gives the same mix. The seeded order is that of ``order_column``, by default
+    the id.
     """
     spark = documents.sparkSession
     words = F.regexp_count(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]+"))
     folder = fresh_dir(spark, "mix")
     sized = materialize(documents.select(
-        F.col(id_column).alias("id"), F.col(source_column).alias("source"),
+        F.col(id_column).alias("id"), F.col(order_column or id_column).alias("name"), F.col(source_column).alias("source"),
         F.coalesce(words, F.lit(0)).cast("long").alias("size")), f"{folder}/sizes")
     sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")), f"{folder}/sources")
     sources = materialize(source_targets(sources, weights, percent, most_repeats), f"{folder}/targets")
     seats = round((sources.agg(F.sum("target")).first()[0] or 0) / BLOCK_WORDS)
     quotas = materialize(apportion(sources, seats), f"{folder}/quotas")
 
-    order = [F.xxhash64(F.lit(seed), "id"), F.col("id"), F.col("size")]
+    order = [F.xxhash64(F.lit(seed), "name"), F.col("name"), F.col("size"), F.col("id")]
     placed = running_total(sized, ["source"], order, "size", "end")
     match = placed["source"].eqNullSafe(quotas["source"])
     mixed = placed.join(quotas, match).drop(quotas["source"])
