@@ -2,7 +2,8 @@
 
 Every source gets a target from its weight and its size. The mix is cut into blocks of equal word count, and the
 blocks go to the sources by the highest quotients of target / (2 * seats + 1). A source's quota is then
-filled from its documents in a seeded random order, whole passes first.
+filled from its documents in a seeded random order, whole passes first. A source whose target is smaller than a block
+gets its target itself, so that it isn't lost beside large ones.
 """
 
 from __future__ import annotations
@@ -83,14 +84,17 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
         F.coalesce(words, F.lit(0)).cast("long").alias("size")), f"{folder}/sizes")
     sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")), f"{folder}/sources")
     sources = materialize(source_targets(sources, weights, percent, most_repeats), f"{folder}/targets")
-    seats = round((sources.agg(F.sum("target")).first()[0] or 0) / BLOCK_WORDS)
-    quotas = materialize(apportion(sources, seats), f"{folder}/quotas")
+    large = sources.where(F.col("target") >= BLOCK_WORDS)
+    seats = round((large.agg(F.sum("target")).first()[0] or 0) / BLOCK_WORDS)
+    dealt = apportion(large, seats).withColumn("quota", F.col("quota") * BLOCK_WORDS)
+    small = sources.where(F.col("target") < BLOCK_WORDS).withColumn("quota", F.round("target").cast("long"))
+    quotas = materialize(dealt.unionByName(small), f"{folder}/quotas")  # in words
 
     order = [F.xxhash64(F.lit(seed), "name"), F.col("name"), F.col("size"), F.col("id")]
     placed = running_total(sized, ["source"], order, "size", "end")
     match = placed["source"].eqNullSafe(quotas["source"])
     mixed = placed.join(quotas, match).drop(quotas["source"])
-    words = F.least(F.col("quota") * BLOCK_WORDS, F.col("source_size") * most_repeats)
+    words = F.least(F.col("quota"), F.col("source_size") * most_repeats)
     mixed = mixed.withColumn("passes", F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0))
     rest = words - F.col("passes") * F.col("source_size")
     part = F.greatest(F.lit(0), F.least(F.col("end"), rest) - (F.col("end") - F.col("size")))

@@ -84,6 +84,12 @@ def test_mix_stays_near_targets(documents):
     assert mix_sources(documents.limit(0)).count() == 0
 
 
+def test_mix_keeps_sources_smaller_than_a_block(spark):
+    rows = [(0, sentence(0, 20), "tiny")] + [(i, sentence(i, 400), "ab"[i % 2]) for i in range(1, 9)]
+    taken = by_id(mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert taken[0].target == taken[0].taken == 40
+
+
 def test_leaks(spark, documents):
     items = spark.createDataFrame([(1, sentence(2, 80)[70:350] + ". " + sentence(2, 80)[352:420]), (2, sentence(50, 30)), (3, None), (4, " ")],
                                   "item_id long, text string")
