@@ -11,6 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from savorank.llm import token_files, warc
 from savorank.llm.decontamination import find_leaks
 from savorank.llm.html_text import extract_text
 from savorank.llm.near_duplicates import near_duplicates
+from savorank.llm.packing import TOKEN_BYTES, pack_documents
 from savorank.llm.quality_classifier import classify_documents
 from savorank.llm.quality_rules import judge_quality
 from savorank.llm.repeated_passages import remove_repeats
@@ -29,6 +31,8 @@ from savorank.session import fresh_dir
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 #: A tokenizer file in the folder TOKENIZER_DIR, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+#: Tokens of a training sequence, and the id that ends a document in one.
+SEQUENCE_TOKENS, SEQUENCE_END_ID = 2048, 1
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,6 +71,35 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.mapInArrow(_token_checksums, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
 
 
+def _piece_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pieces = batch.column(2)
+        ends = np.cumsum(pc.list_value_length(pieces).to_numpy()).tolist()
+        parts = pieces.flatten()
+        ids, start, length, doc_tokens, offset = parts.flatten()
+        offsets, lengths, first, sums = offset.to_pylist(), length.to_pylist(), 0, []
+        for tokens, end in zip(batch.column(1), ends):
+            data = memoryview(tokens.as_buffer())
+            sums += [crc32(data[offsets[i] * TOKEN_BYTES:(offsets[i] + lengths[i]) * TOKEN_BYTES])
+                     for i in range(first, end)]
+            first = end
+        sequence = batch.column(0).take(pc.list_parent_indices(pieces))
+        yield pa.RecordBatch.from_arrays(
+            [ids, start, length, pa.array(sums, pa.int64()), doc_tokens, sequence, offset],
+            ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences and describe each piece of a document in them."""
+    documents = _table(spark, data_dir, "documents")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    sequences = pack_documents(documents, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS, by_word=True)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return sequences.select("sequence_id", "tokens", "pieces").mapInArrow(
+        _piece_checksums, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
+                          "sequence_id long, offset long")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to a WARC archive, read it back, and describe each capture's payload."""
     path = f"{fresh_dir(spark, 'warc')}/pages"

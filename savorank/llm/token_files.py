@@ -10,7 +10,7 @@ from __future__ import annotations
 import string
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -32,6 +32,8 @@ WRITE_OPTIONS = {
 }
 #: Words that each Python worker remembers, at about 150 bytes each. Fewer take less memory and more time.
 MOST_WORDS = 1_000_000
+#: Longer words, such as sentences without spaces or encoded data, aren't remembered: they seldom occur again.
+LONGEST_WORD = 40
 
 
 class WordEncoder(dict):
@@ -75,6 +77,8 @@ class WordEncoder(dict):
         ids = self.older.pop(word, None)
         if ids is None:
             ids = self._work_out(word)
+        if len(word) > LONGEST_WORD:
+            return ids
         if len(self) >= self.most_words // 2:
             self.older = dict(self)
             self.clear()
@@ -91,23 +95,27 @@ def _word_encoder(spec: str, most_words: int) -> WordEncoder:
     return WordEncoder(spec, most_words)
 
 
+def text_encoder(spec: str, end_id: int, by_word: bool, most_words: int) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their token ids, ``end_id`` last, as little-endian 32-bit integers."""
+    from tokenizers import Tokenizer
+
+    end = np.array([end_id], "<u4").tobytes()
+    if by_word:
+        encode = _word_encoder(spec, most_words).encode
+        return lambda texts: [encode(t) + end for t in texts]
+    encode_batch = Tokenizer.from_str(spec).encode_batch
+    return lambda texts: [np.array(e.ids, "<u4").tobytes() + end for e in encode_batch(texts, add_special_tokens=False)]
+
+
 def _encode(spec: str, end_id: int, by_word: bool, most_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder = _word_encoder(spec, most_words) if by_word else None
-        tokenizer = None if by_word else Tokenizer.from_str(spec)
-        end, before = np.array([end_id], "<u4").tobytes(), 0
+        encode, before = text_encoder(spec, end_id, by_word, most_words), 0
         part = TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
                 texts = pc.fill_null(rows.column(1), "").to_pylist()
-                if by_word:
-                    ids = [encoder.encode(t) + end for t in texts]
-                else:
-                    ids = [np.array(e.ids, "<u4").tobytes() + end
-                           for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+                ids = encode(texts)
                 sizes = np.array([len(i) // 4 for i in ids], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(sizes)])
                 tokens = pa.array(np.frombuffer(b"".join(ids), "<i4"))
