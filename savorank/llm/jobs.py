@@ -33,6 +33,8 @@ URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/"
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 #: Tokens of a training sequence, and the id that ends a document in one.
 SEQUENCE_TOKENS, SEQUENCE_END_ID = 2048, 1
+#: Words that a Python worker remembers while packing, which holds more data at once than writing token files.
+PACKING_WORDS = 500_000
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,7 +95,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences and describe each piece of a document in them."""
     documents = _table(spark, data_dir, "documents")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    sequences = pack_documents(documents, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS, by_word=True)
+    sequences = pack_documents(documents, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS, by_word=True,
+                               most_words=PACKING_WORDS)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return sequences.select("sequence_id", "tokens", "pieces").mapInArrow(
         _piece_checksums, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "

@@ -14,31 +14,29 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from savorank.llm.token_files import MOST_WORDS, text_encoder
+from savorank.llm.token_files import MOST_WORDS, encode_rows, forget_words
 from savorank.session import fresh_dir
 from savorank.sources.storage import materialize
 
 TOKEN_BYTES = 4
+#: Documents that a task cuts before it passes on their sequences.
+HELD = 256
 
 
 def _encode(spec: str, end_id: int, by_word: bool, most_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, before, part = text_encoder(spec, end_id, by_word, most_words), 0, TaskContext.get().partitionId()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                tokens = encode(pc.fill_null(rows.column(1), "").to_pylist())
-                ends = before + np.cumsum([len(t) // TOKEN_BYTES for t in tokens])
-                starts = np.concatenate([[before], ends[:-1]])
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(np.full(len(tokens), part, np.int32)), pa.array(starts),
-                     pa.array(tokens, pa.binary())], ["id", "part", "part_start", "tokens"])
-                before = int(ends[-1])
+        before, part = 0, TaskContext.get().partitionId()
+        for rows, tokens, offsets in encode_rows(batches, spec, end_id, by_word, most_words):
+            ends = pa.array(offsets * TOKEN_BYTES, pa.int32())
+            data = pa.Array.from_buffers(pa.binary(), rows.num_rows, [None, ends.buffers()[1], pa.py_buffer(tokens.astype("<i4"))])
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), pa.array(np.full(rows.num_rows, part, np.int32)), pa.array(before + offsets[:-1]), data],
+                ["id", "part", "part_start", "tokens"])
+            before += int(offsets[-1])
     return run
 
 
@@ -50,6 +48,7 @@ def _cut(length: int, kind: pa.DataType, whole: bool):
                         ("pieces", pa.list_(piece))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         place, first, tokens, pieces, rows = -1, 0, [], [], []
 
         def close():
@@ -60,7 +59,7 @@ def _cut(length: int, kind: pa.DataType, whole: bool):
             tokens.clear()
             pieces.clear()
 
-        for batch in batches:
+        for batch in (b.slice(at, HELD) for b in batches for at in range(0, b.num_rows, HELD)):
             for i, start, data in zip(*(batch.column(c).to_pylist() for c in range(3))):
                 if start != place:  # not the next document of the run
                     close()

@@ -10,7 +10,7 @@ from __future__ import annotations
 import string
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -34,6 +34,8 @@ WRITE_OPTIONS = {
 MOST_WORDS = 1_000_000
 #: Longer words, such as sentences without spaces or encoded data, aren't remembered: they seldom occur again.
 LONGEST_WORD = 40
+#: Text that is encoded at once. A longer text is encoded alone.
+PIECE_BYTES = 4_000_000
 
 
 class WordEncoder(dict):
@@ -64,18 +66,18 @@ class WordEncoder(dict):
         return array("i", [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
     def _work_out(self, word: str) -> bytes:
-        core = word.rstrip(string.punctuation)
-        if not core.isalpha() or not core.isascii() and (
-                "Σ" in core or "İ" in core or not unicodedata.is_normalized("NFC", core)):
+        if not word.isalpha() or not word.isascii() and (
+                "Σ" in word or "İ" in word or not unicodedata.is_normalized("NFC", word)):
             return self._library(word) if word else b""
-        if (lower := core.lower()) == word:
-            return self._letters(word)
-        tail = word[len(core):]
-        return self[lower] + (self[tail] if tail else b"")
+        return self._letters(word.lower())
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.pop(word, None)
         if ids is None:
+            core = word.rstrip(string.punctuation)
+            if core.isascii() and core.isalpha() and (core != word or not core.islower()):
+                # Put together from words that are remembered, so it needs no place of its own.
+                return self[core.lower()] + (self[word[len(core):]] if core != word else b"")
             ids = self._work_out(word)
         if len(word) > LONGEST_WORD:
             return ids
@@ -85,8 +87,16 @@ class WordEncoder(dict):
         self[word] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' token ids in one array, and the n + 1 offsets of the texts in it. Each different word is looked up once."""
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        ids = [self[w] for w in coded.dictionary.to_pylist()]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        by_word = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        tokens = by_word.take(coded.indices)
+        starts = np.append(0, np.cumsum(pc.list_value_length(tokens).to_numpy(), dtype=np.int64))
+        return tokens.flatten().to_numpy(), starts[np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(), dtype=np.int64))]
 
 
 @lru_cache(maxsize=1)
@@ -95,35 +105,47 @@ def _word_encoder(spec: str, most_words: int) -> WordEncoder:
     return WordEncoder(spec, most_words)
 
 
-def text_encoder(spec: str, end_id: int, by_word: bool, most_words: int) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their token ids, ``end_id`` last, as little-endian 32-bit integers."""
+def forget_words() -> None:
+    """Free the words that this Python worker remembers, for stages after the last one that encodes."""
+    _word_encoder.cache_clear()
+
+
+def encode_rows(batches: Iterator[pa.RecordBatch], spec: str, end_id: int, by_word: bool,
+                most_words: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Encode the texts in column 1, null as empty: some rows, all their token ids, and the n + 1 offsets of the rows in them.
+
+    ``end_id`` follows each text. Rows come in pieces of about ``PIECE_BYTES`` of text.
+    """
     from tokenizers import Tokenizer
 
-    end = np.array([end_id], "<u4").tobytes()
     if by_word:
         encode = _word_encoder(spec, most_words).encode
-        return lambda texts: [encode(t) + end for t in texts]
-    encode_batch = Tokenizer.from_str(spec).encode_batch
-    return lambda texts: [np.array(e.ids, "<u4").tobytes() + end for e in encode_batch(texts, add_special_tokens=False)]
+    else:
+        tokenizer = Tokenizer.from_str(spec)
+
+        def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            ids = [np.array(e.ids, np.int32) for e in tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
+            return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
+
+    for batch in batches:
+        texts = pc.fill_null(batch.column(1), "")
+        piece = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // PIECE_BYTES
+        cuts = np.flatnonzero(np.diff(piece, prepend=-1, append=-1)).tolist()
+        for start, end in zip(cuts, cuts[1:]):
+            tokens, offsets = encode(texts.slice(start, end - start))
+            tokens = np.insert(tokens, offsets[1:], end_id)
+            yield batch.slice(start, end - start), tokens, offsets + np.arange(len(offsets))
 
 
 def _encode(spec: str, end_id: int, by_word: bool, most_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, before = text_encoder(spec, end_id, by_word, most_words), 0
-        part = TaskContext.get().partitionId()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                texts = pc.fill_null(rows.column(1), "").to_pylist()
-                ids = encode(texts)
-                sizes = np.array([len(i) // 4 for i in ids], np.int64)
-                offsets = np.concatenate([[0], np.cumsum(sizes)])
-                tokens = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                yield pa.RecordBatch.from_arrays([
-                    rows.column(0), pa.array(np.full(len(texts), part, np.int32)), pa.array(before + offsets[:-1]),
-                    pa.array(sizes), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), tokens),
-                ], ["id", "part", "part_start", "n_tokens", "tokens"])
-                before += int(offsets[-1])
+        before, part = 0, TaskContext.get().partitionId()
+        for rows, tokens, offsets in encode_rows(batches, spec, end_id, by_word, most_words):
+            yield pa.RecordBatch.from_arrays([
+                rows.column(0), pa.array(np.full(rows.num_rows, part, np.int32)), pa.array(before + offsets[:-1]),
+                pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens, pa.int32())),
+            ], ["id", "part", "part_start", "n_tokens", "tokens"])
+            before += int(offsets[-1])
     return run
 
 

@@ -1,4 +1,4 @@
-"""Packing, hard negatives and spelling variants against brute force, on made-up rows with odd ones among them."""
+"""Token files, packing, hard negatives and spelling variants against brute force, on made-up rows with odd ones among them."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from savorank.llm.hard_negatives import mine_hard_negatives
 from savorank.llm.packing import pack_documents
 from savorank.llm.spelling_variants import count_words, group_variants
+from savorank.llm.token_files import read_tokens, write_tokens
+from savorank.session import fresh_dir
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +28,22 @@ def tokenizer_file(tmp_path_factory):
     return str(path)
 
 
+def test_token_files_round_trip(spark, tokenizer_file, monkeypatch):
+    monkeypatch.setattr("savorank.llm.token_files.PIECE_BYTES", 30)
+    texts = {7: "11 12 nine", 2: None, 5: "", 3: "44 " * 5000, None: "13", 4: "  59\n10 "}
+    rows = [(i, t, -1) for i, t in texts.items()] + [(7, "11 12 nine", -1), (7, "50", -1)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, start int")
+    path = f"{fresh_dir(spark, 'tokens')}/documents"
+    write_tokens(documents.repartition(3), path, tokenizer_file, 1)
+    found = sorted(read_tokens(spark, path).collect(), key=lambda r: r.start)
+    assert [r.id for r in found] == [None, 2, 3, 4, 5, 7, 7, 7]
+    assert [r.start for r in found] == np.cumsum([0] + [r.n_tokens for r in found])[:-1].tolist()
+    assert Counter((r.id, *r.tokens) for r in found) == Counter(
+        (i, *(int(w) if w.isdigit() else 2 for w in (t or "").split()), 1) for i, t, _ in rows)
+    write_tokens(documents.limit(0), f"{path}-empty", tokenizer_file, 1)
+    assert read_tokens(spark, f"{path}-empty").count() == 0
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_packed_sequences_hold_every_token_once(spark, tokenizer_file, partitions):
     rng = random.Random(partitions)

@@ -66,6 +66,7 @@ def test_word_encoder_equals_the_tokenizer():
         pytest.skip("needs TOKENIZER_DIR")
     with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as file:
         encoder = WordEncoder(file.read())
-    for text in ["", "Plain words, and more.", "don't 'sx x's ... a1b2 ½ x²", "ÉTÉ naïve é ΑΣ İx ﬁ", "a\tb　c d\n\ne", "中文 😀!"]:
-        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
+    texts = ["", "Plain words, and more.", "don't 'sx x's ... a1b2 ½ x²", "ÉTÉ naïve é ΑΣ İx ﬁ", "a\tb　c d\n\ne", "中文 😀!"]
+    tokens, offsets = encoder.encode(pa.array(texts))
+    for text, start, end in zip(texts, offsets, offsets[1:]):
+        assert tokens[start:end].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
