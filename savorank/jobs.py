@@ -417,7 +417,7 @@ def lambda_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trained_ranker(inp: Inputs, rounds: int = 100) -> lambdarank.RankerModel:
     """Train on the ranking set, save to a fresh folder and load it back from there."""
-    ranker = lambdarank.fit_ranker(_ranking_dataset(inp).checkpoint(eager=True), rounds=rounds)
+    ranker = lambdarank.fit_ranker(_ranking_dataset(inp), rounds=rounds)
     root = fresh_dir(inp.spark, "ranker")
     ranker.save(inp.spark, root)
     return lambdarank.RankerModel.load(inp.spark, root)
@@ -430,6 +430,11 @@ def train_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranker.transform(test).select(*PAIR, "label", "score")
 
 
+def ranker_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to the trained ranker: its splits and their total gain over all trees."""
+    return _trained_ranker(Inputs(spark, data_dir)).gains(spark)
+
+
 def score_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's features scored by a saved ranker: (user_id, business_id, split, label, score)."""
     inp = Inputs(spark, data_dir)
@@ -514,9 +519,9 @@ def first_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_committed(spark, f"{root}/first_level", "candidates")
 
 
-def second_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def second_level_job(spark: SparkSession, data_dir: str, **training) -> DataFrame:
     root = fresh_dir(spark, "two-level")
-    two_level_job(spark, data_dir, run_root=root)
+    two_level_job(spark, data_dir, run_root=root, **training)
     return storage.read_committed(spark, f"{root}/second_level", "metrics")
 
 

@@ -13,9 +13,8 @@ VENUE_FEATURES = ["business_stars", "review_count_business", "price_range", "goo
                   "romantic", "intimate", "classy", "hipster", "divey", "trendy", "upscale", "casual",
                   "alcohol", "noise_level"]
 PAIR_FEATURES = [*USER_FEATURES, "friend_visited", *VENUE_FEATURES]
-# The columns the ranker learns from; categorical levels are indexed before training.
-RANKER_FEATURES = ["user_review_count", "fans", "average_stars", "friend_visited", "business_stars",
-                   "review_count_business", "price_range", "good_for_kids", "casual", "alcohol", "noise_level"]
+# The columns the ranker learns from: all of them. Text levels are numbered before training.
+RANKER_FEATURES = PAIR_FEATURES
 CATEGORICAL = ["alcohol", "noise_level"]
 
 

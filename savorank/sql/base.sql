@@ -136,9 +136,7 @@ mined AS (
     WHERE (pool = 'train1' AND rank <= 5) OR (pool = 'train2' AND rank <= 10)
 ),
 ranking AS (
-    SELECT m.source, m.user_id, m.business_id, m.label, f.user_review_count, f.fans, f.average_stars,
-           f.friend_visited, f.business_stars, f.review_count_business, f.price_range, f.good_for_kids,
-           f.casual, f.alcohol, f.noise_level
+    SELECT m.source, m.user_id, m.business_id, m.label, f.* EXCLUDE (user_id, business_id, split, label)
     FROM (SELECT 'train1' AS source, user_id, business_id, 0 AS label FROM mined WHERE pool = 'train1' AND label = 0
           UNION ALL
           SELECT 'train2', user_id, business_id, label FROM mined WHERE pool = 'train2') m

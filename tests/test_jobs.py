@@ -115,3 +115,22 @@ def test_approximate_visitor_counts_stay_near(spark, small_dir):
     counts = {r[0]: r[1] for r in jobs.approx_visitor_counts(spark, small_dir).collect()}
     assert counts.keys() == exact.keys()
     assert all(abs(counts[b] - n) <= max(1, 0.05 * n) for b, n in exact.items())
+
+
+def test_second_level_reports_its_ranker(spark, data_root):
+    metrics = jobs.second_level_job(spark, f"{data_root}/sf0.01", rank=8, epochs=1, batches_per_epoch=1, rounds=3).collect()
+    assert len(metrics) == 1 and metrics[0].n_users > 0
+    assert all(0 <= metrics[0][c] <= 1 for c in ("mean_auc", "map", "mean_ceiling"))
+    assert metrics[0].map <= 1 and metrics[0].mean_auc > 0
+
+
+def test_ranker_scores_each_test_pair_once(spark, data_root):
+    inp = jobs.Inputs(spark, f"{data_root}/sf0.01")
+    ranker = jobs._trained_ranker(inp, rounds=3)
+    test = jobs._pair_features(inp).where("split = 'test'")
+    scored = ranker.transform(test)
+    assert ranker.n_trees == 3
+    assert scored.count() == test.count() == scored.select("user_id", "business_id").distinct().count()
+    assert scored.where("score is null or isnan(score)").count() == 0
+    inputs = [c for c in test.columns if c not in ("user_id", "business_id", "split", "label")]
+    assert scored.groupBy(*inputs).agg(F.count_distinct("score").alias("n")).where("n > 1").count() == 0
