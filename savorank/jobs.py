@@ -17,7 +17,7 @@ from savorank.functions.vectors import fold_bias
 from savorank.models import lambdarank, warp
 from savorank.operators import candidates, cleaning, encoding, features, metrics, ratings, scoring, social, splits
 from savorank.operators.ratings import PAIR
-from savorank.plans import ingest, single_level, two_level
+from savorank.plans import ingest, model_selection, new_restaurants, serving, single_level, two_level
 from savorank.session import fresh_dir, output_dir
 from savorank.sources import storage
 from savorank.sources.tables import read_capped, read_dump
@@ -470,6 +470,29 @@ def train_factor_model(spark: SparkSession, data_dir: str, rank: int = 50, epoch
                                        "bias", "factors")))
 
 
+def tune_factor_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Try factor model settings on validation pairs; save the best and test it."""
+    return model_selection.tune_factor_model(spark, Inputs(spark, data_dir).dated, fresh_dir(spark, "tuning"), **options)
+
+
+def score_new_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the newest restaurants by their features, with a model trained on the others."""
+    inp = Inputs(spark, data_dir)
+    return new_restaurants.score_new(spark, inp.pairs, inp.rated_reviews, inp.profiles, inp.restaurants,
+                                     fresh_dir(spark, "new-restaurants"))
+
+
+def compare_models(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
+    """Popularity, the saved factor model and the two-level model on the same held-out pairs: one row each."""
+    inp = Inputs(spark, data_dir)
+    first = storage.materialize(_test_scored(inp), f"{fresh_dir(spark, 'comparison')}/first-level")
+    likes = inp.dated.where("split = 'train1'").groupBy("business_id").agg(F.sum("label").cast("double").alias("score"))
+    features_of_test = _pair_features(inp).join(first.select(*PAIR), PAIR, "left_semi")
+    return model_selection.compare_models(first.select(*PAIR, "label"), {
+        "popularity": first.select(*PAIR).join(likes, "business_id"), "first_level": first,
+        "two_level": _trained_ranker(inp, rounds).transform(features_of_test)})
+
+
 def raw_to_clean_tables(spark: SparkSession, data_dir: str, out_root: str | None = None,
                         dump_format: str = "parquet") -> DataFrame:
     """Write the clean tables under ``out_root``, by default one folder per data_dir; a rerun replaces them."""
@@ -478,6 +501,36 @@ def raw_to_clean_tables(spark: SparkSession, data_dir: str, out_root: str | None
                                       out_root or output_dir(spark, "clean", data_dir))
 
 
+def ingest_json_lines(spark: SparkSession, dump_dir: str, out_root: str) -> DataFrame:
+    """Turn the three JSON Lines dumps of ``dump_dir`` into the clean tables under ``out_root``; returns the profiles.
+
+    Each dump is a file or a folder of files. A line that isn't valid JSON stops the run, which leaves earlier tables whole.
+    """
+    raw_to_clean_tables(spark, dump_dir, out_root, "json")
+    return ingest.read_clean_table(spark, out_root, "profiles")
+
+
+def publish_recommendations(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write ten open, unrated restaurants for every profile where the site reads them; a rerun replaces the lists."""
+    inp = Inputs(spark, data_dir)
+    open_now = inp.restaurants.join(inp.venues.where("is_open = 1").select("business_id"), "business_id", "left_semi")
+    lists = serving.recommendations(inp.reviewers, open_now, inp.reviewer_vectors, inp.venue_vectors,
+                                    inp.pairs.where("label = 1"), inp.ratings)
+    return serving.publish(spark, lists, out_root or output_dir(spark, "recommendations", data_dir))
+
+
+def friend_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each profile the unrated restaurants that most friends liked."""
+    inp = Inputs(spark, data_dir)
+    return social.friend_picks(social.friend_edges(inp.reviewers), inp.pairs.where("label = 1"), inp.ratings)
+
+
+def similar_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each restaurant the ten most similar ones by the saved factor model."""
+    inp = Inputs(spark, data_dir)
+    return scoring.similar_items(inp.venue_vectors.join(inp.restaurants, "business_id", "left_semi"))
+
+
 def single_level_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded, dictionary = single_level.prepare(Inputs(spark, data_dir).pairs)
     root = fresh_dir(spark, "single-level-prepare")

@@ -7,8 +7,9 @@ broadcast only when its measured size (rows times vector width) is under a limit
 venue never concentrates a tenth of all pairs on one reducer; above the limit AQE's skew handling
 splits that partition.
 
-Whole-catalog top-k never materialises user x venue pairs as rows. Users and venues are packed into
-blocks; every user block meets every venue block once (block ids are replicated and joined, so a
+Whole-catalog top-k never materialises user x venue pairs as rows. A catalog whose measured size is under a limit
+is sent to every executor once, and users stream past it without any shuffle. A larger one is packed into blocks, as
+are the users; every user block meets every venue block once (block ids are replicated and joined, so a
 task receives one block pair), NumPy scores the pair of blocks, and only the best ``k`` venues per
 user and block leave the task. A per-user top-k over those few candidates finishes the job.
 """
@@ -24,10 +25,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from savorank.functions.vectors import additive_score, fold_bias, folded_score
+from savorank.functions.vectors import additive_score, dot, fold_bias, folded_score
 from savorank.operators.ranking import top_k
 
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+#: Greatest catalog that each Python worker may hold, and users and venues that are scored at once.
+CATALOG_LIMIT_BYTES = 64 * 1024 * 1024
+USERS_AT_ONCE, ITEMS_AT_ONCE = 256, 4096
 
 # The block scorer runs in Python workers; shipping this module's functions by value means
 # executors need only NumPy and PyArrow, not this package.
@@ -149,8 +153,42 @@ def _block_top_k(k: int, approximate: bool):
     return score
 
 
+def _stream_top_k(ids: np.ndarray, vectors: np.ndarray, k: int):
+    """Score users (user_id, vec, seen) against a catalog whose ``ids`` ascend."""
+    places = {b: n for n, b in enumerate(ids)}
+
+    def best(P: np.ndarray, seen: list) -> tuple[np.ndarray, np.ndarray]:
+        hidden = [(u, places[b]) for u, owned in enumerate(seen) for b in owned or () if b in places]
+        rows, columns = np.array(hidden, np.int64).reshape(-1, 2).T
+        scores, found = np.zeros((len(P), 0)), np.zeros((len(P), 0), np.int64)
+        for at in range(0, len(ids), ITEMS_AT_ONCE):
+            S = _exact_scores(P, vectors[at:at + ITEMS_AT_ONCE])
+            here = (columns >= at) & (columns < at + S.shape[1])
+            S[rows[here], columns[here] - at] = -np.inf
+            # Earlier venues have smaller ids and come first, so a stable sort settles ties.
+            S = np.concatenate([scores, S], 1)
+            order = np.argsort(-S, axis=1, kind="stable")[:, :k]
+            numbers = np.concatenate([found, np.broadcast_to(np.arange(at, at + S.shape[1] - found.shape[1]),
+                                                             (len(P), S.shape[1] - found.shape[1]))], 1)
+            scores, found = np.take_along_axis(S, order, 1), np.take_along_axis(numbers, order, 1)
+        return scores, found
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, USERS_AT_ONCE):
+                part = batch.slice(at, USERS_AT_ONCE)
+                P = part.column(1).flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1)
+                scores, found = best(P, part.column(2).to_pylist())
+                user, rank = np.nonzero(np.isfinite(scores))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(user)), pa.array(rank + 1, pa.int32()),
+                     pa.array(ids[found[user, rank]].tolist(), pa.string()), pa.array(scores[user, rank])],
+                    ["user_id", "rank", "business_id", "score"])
+    return run
+
+
 def top_k_catalog(users: DataFrame, items: DataFrame, k: int = 10, exclude: DataFrame | None = None,
-                  user_block: int = 256, item_block: int = 2048, approximate: bool = False) -> DataFrame:
+                  user_block: int = 2048, item_block: int = 2048, approximate: bool = False) -> DataFrame:
     """Per user, the ``k`` best catalog items by the inner product of their vectors.
 
     ``users``: (user_id, vec); ``items``: (business_id, vec), vectors already in the form to
@@ -161,6 +199,16 @@ def top_k_catalog(users: DataFrame, items: DataFrame, k: int = 10, exclude: Data
     ``approximate`` selects candidates with a float32 product and re-scores only those exactly:
     faster on large catalogs, and each score shown is still the exact one.
     """
+    if not approximate and fits_broadcast(items, "vec", CATALOG_LIMIT_BYTES):
+        catalog = items.select("business_id", "vec").orderBy("business_id").toArrow()
+        if not catalog.num_rows:
+            return users.select("user_id", F.lit(0).alias("rank"), F.lit("").alias("business_id"), F.lit(0.0).alias("score")).limit(0)
+        ids = np.array(catalog["business_id"].to_pylist(), object)
+        vectors = np.array(catalog["vec"].combine_chunks().flatten()).reshape(len(ids), -1)
+        seen = (exclude.groupBy("user_id").agg(F.collect_set("business_id").alias("seen")) if exclude is not None
+                else users.sparkSession.createDataFrame([], "user_id string, seen array<string>"))
+        return users.join(seen, "user_id", "left").select("user_id", "vec", "seen").mapInArrow(
+            _stream_top_k(ids, vectors, k), "user_id string, rank int, business_id string, score double")
     counts = users.agg(F.count(F.lit(1))).first()[0], items.agg(F.count(F.lit(1))).first()[0]
     n_ub = max(1, math.ceil(counts[0] / user_block))
     n_ib = max(1, math.ceil(counts[1] / item_block))
@@ -184,3 +232,17 @@ def top_k_catalog(users: DataFrame, items: DataFrame, k: int = 10, exclude: Data
         _block_top_k(k, approximate), "user_id string, business_id string, score double")
     ranked = top_k(candidates, ["user_id"], [F.desc("score"), F.asc("business_id")], k)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "business_id", "score")
+
+
+def similar_items(vectors: DataFrame, k: int = 10) -> DataFrame:
+    """(business_id, rank, similar_id, similarity): for each venue the ``k`` others with the greatest cosine of factors.
+
+    ``vectors`` has (business_id, factors). Ties go to the smaller similar_id. Venues whose factors are all zero take no part.
+    """
+    length = F.sqrt(dot(F.col("factors"), F.col("factors")))
+    unit = vectors.withColumn("length", length).where("length > 0").select(
+        "business_id", F.transform("factors", lambda x: x / F.col("length")).alias("vec"))
+    itself = unit.select(F.col("business_id").alias("user_id"), "business_id")
+    found = top_k_catalog(unit.withColumnRenamed("business_id", "user_id"), unit, k, exclude=itself)
+    return found.select(F.col("user_id").alias("business_id"), "rank", F.col("business_id").alias("similar_id"),
+                        F.col("score").alias("similarity"))

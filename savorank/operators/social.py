@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from savorank.functions.text import split_list
+from savorank.operators.ranking import top_k
 from savorank.operators.ratings import PAIR
 
+#: Users who list the same friend and are handled by one task.
+FRIEND_SHARE = 10_000
+
 
 def friend_edges(users: DataFrame) -> DataFrame:
     """One directed edge (user_id, friend_id, has_profile) per distinct friend a profile lists.
@@ -61,3 +65,26 @@ def friend_visited(pairs: DataFrame, edges: DataFrame, ratings: DataFrame) -> Da
     return (pairs.join(hits, PAIR, "left")
             .withColumn("friend_visited", F.coalesce(F.col("_hit"), F.lit(0)))
             .drop("_hit"))
+
+
+def friend_picks(edges: DataFrame, likes: DataFrame, seen: DataFrame, k: int = 10) -> DataFrame:
+    """(user_id, rank, business_id, n_friends): the ``k`` venues that most of a user's friends liked and the user never rated.
+
+    ``edges`` has (user_id, friend_id), ``likes`` and ``seen`` (user_id, business_id). Nobody is their own friend, and repeated rows
+    count once. Ties go to the smaller business_id.
+
+    A friend whom very many users list would give one task all of their picks. So such a friend's edges are dealt into
+    shares, and each share gets a copy of the friend's likes.
+    """
+    edges = edges.select("user_id", "friend_id").where("user_id != friend_id").distinct()
+    shares = edges.groupBy("friend_id").agg(F.ceil(F.count(F.lit(1)) / FRIEND_SHARE).cast("int").alias("shares")).where("shares > 1")
+    # At most one row per FRIEND_SHARE edges.
+    shares = F.broadcast(shares)
+    dealt = F.coalesce("shares", F.lit(1))
+    edges = edges.join(shares, "friend_id", "left").select("user_id", "friend_id", F.pmod(F.xxhash64("user_id"), dealt).cast("int").alias("share"))
+    liked = likes.select(F.col("user_id").alias("friend_id"), "business_id").distinct().join(shares, "friend_id", "left").select(
+        "friend_id", "business_id", F.explode(F.sequence(F.lit(0), dealt - 1)).alias("share"))
+    counted = edges.join(liked, ["friend_id", "share"]).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_friends"))
+    fresh = counted.join(seen.select(*PAIR).distinct(), PAIR, "left_anti")
+    best = top_k(fresh, ["user_id"], [F.desc("n_friends"), F.asc("business_id")], k)
+    return best.select("user_id", F.col("rank").cast("int").alias("rank"), "business_id", "n_friends")

@@ -41,7 +41,7 @@ def evaluate(test: DataFrame, user_vectors: DataFrame, venue_vectors: DataFrame,
 
 
 def run(spark: SparkSession, pairs: DataFrame, out_root: str, rank: int = 50, epochs: int = 7,
-        learning_rate: float = 0.005, batches_per_epoch: int = 2) -> DataFrame:
+        learning_rate: float = 0.005) -> DataFrame:
     encoded, dictionary = prepare(pairs)
     prepared = storage.commit_tables(spark, f"{out_root}/prepare", {
         "train": encoded.where(F.col("split") == "train"),
@@ -54,7 +54,7 @@ def run(spark: SparkSession, pairs: DataFrame, out_root: str, rank: int = 50, ep
     n_users = dictionary.where("side = 'user'").count()
     n_items = dictionary.where("side = 'venue'").count()
     model = fit_warp(train.select("user_idx", "item_idx", "label"), n_users, n_items, rank=rank, epochs=epochs,
-                     learning_rate=learning_rate, batches_per_epoch=batches_per_epoch)
+                     learning_rate=learning_rate)
     user_vectors, venue_vectors = model.vectors(dictionary)
     saved = save_factor_model(spark, f"{out_root}/model", user_vectors, venue_vectors, model.params)
     user_vectors = spark.read.parquet(saved["tables"]["users"]["path"])

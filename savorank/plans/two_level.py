@@ -47,7 +47,7 @@ def prepare(pairs: DataFrame, profiles: DataFrame, restaurants: DataFrame, users
 
 
 def first_level(spark: SparkSession, split: DataFrame, profiles: DataFrame, rank: int = 50, epochs: int = 7,
-                learning_rate: float = 0.005, batches_per_epoch: int = 2, out_root: str | None = None):
+                learning_rate: float = 0.005, out_root: str | None = None):
     """Returns (tables to publish, metrics dict)."""
     train1 = split.where(F.col("split") == "train1").join(profiles.select("user_id"), "user_id", "left_semi")
     kept = train1.unionByName(splits.cold_start_filter(split.where(F.col("split") != "train1").unionByName(train1)))
@@ -56,8 +56,7 @@ def first_level(spark: SparkSession, split: DataFrame, profiles: DataFrame, rank
     n_users = dictionary.where("side = 'user'").count()
     n_items = dictionary.where("side = 'venue'").count()
     model = fit_warp(encoded.where(F.col("split") == "train1").select("user_idx", "item_idx", "label"),
-                     n_users, n_items, rank=rank, epochs=epochs, learning_rate=learning_rate,
-                     batches_per_epoch=batches_per_epoch)
+                     n_users, n_items, rank=rank, epochs=epochs, learning_rate=learning_rate)
     user_vectors, venue_vectors = model.vectors(dictionary)
     if out_root:
         saved = save_factor_model(spark, f"{out_root}/model", user_vectors, venue_vectors, model.params)
@@ -94,7 +93,7 @@ def second_level(spark: SparkSession, split: DataFrame, features: DataFrame, can
 
 def run(spark: SparkSession, pairs: DataFrame, profiles: DataFrame, restaurants: DataFrame, users: DataFrame,
         ratings: DataFrame, run_root: str, stages: list[str] | None = None, resume: bool = True,
-        rank: int = 50, epochs: int = 7, rounds: int = 100, batches_per_epoch: int = 2) -> DataFrame:
+        rank: int = 50, epochs: int = 7, rounds: int = 100) -> DataFrame:
     """Run the requested stages (all by default) under ``run_root``; one row per stage:
     (stage, status ran|skipped, rows_written)."""
     wanted = stages or STAGES
@@ -114,8 +113,7 @@ def run(spark: SparkSession, pairs: DataFrame, profiles: DataFrame, restaurants:
             record = storage.commit_tables(spark, root, prepare(pairs, profiles, restaurants, users, ratings))
         elif stage == "first_level":
             split = storage.read_committed(spark, f"{run_root}/prepare", "split")
-            tables, summary = first_level(spark, split, profiles, rank=rank, epochs=epochs,
-                                          batches_per_epoch=batches_per_epoch, out_root=root)
+            tables, summary = first_level(spark, split, profiles, rank=rank, epochs=epochs, out_root=root)
             record = storage.commit_tables(spark, root, tables, meta=summary)
         else:
             split = storage.read_committed(spark, f"{run_root}/prepare", "split")

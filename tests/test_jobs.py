@@ -88,7 +88,7 @@ def test_holdout_takes_an_exact_share_of_supported_pairs(spark):
 
 
 def test_two_level_job_resumes_after_a_stop(spark, small_dir, monkeypatch):
-    root, options = fresh_dir(spark, "run"), {"rank": 4, "epochs": 1, "batches_per_epoch": 1, "rounds": 1}
+    root, options = fresh_dir(spark, "run"), {"rank": 4, "epochs": 1, "rounds": 1}
     stages = ["prepare", "first_level"]
 
     def stop(*args, **kwargs):
@@ -118,7 +118,7 @@ def test_approximate_visitor_counts_stay_near(spark, small_dir):
 
 
 def test_second_level_reports_its_ranker(spark, data_root):
-    metrics = jobs.second_level_job(spark, f"{data_root}/sf0.01", rank=8, epochs=1, batches_per_epoch=1, rounds=3).collect()
+    metrics = jobs.second_level_job(spark, f"{data_root}/sf0.01", rank=8, epochs=1, rounds=3).collect()
     assert len(metrics) == 1 and metrics[0].n_users > 0
     assert all(0 <= metrics[0][c] <= 1 for c in ("mean_auc", "map", "mean_ceiling"))
     assert metrics[0].map <= 1 and metrics[0].mean_auc > 0
@@ -134,3 +134,15 @@ def test_ranker_scores_each_test_pair_once(spark, data_root):
     assert scored.where("score is null or isnan(score)").count() == 0
     inputs = [c for c in test.columns if c not in ("user_id", "business_id", "split", "label")]
     assert scored.groupBy(*inputs).agg(F.count_distinct("score").alias("n")).where("n > 1").count() == 0
+
+
+def test_a_bad_json_line_stops_the_ingest_and_leaves_earlier_tables(spark, small_dir, tmp_path):
+    for name in ("venues", "reviewers", "venue_reviews"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.json(f"{tmp_path}/{name}.json")
+    root = fresh_dir(spark, "clean")
+    profiles = rows(jobs.ingest_json_lines(spark, str(tmp_path), root))
+    assert profiles == rows(jobs.extract_profiles(spark, small_dir))
+    (tmp_path / "reviewers.json" / "part-broken.json").write_text('{"user_id": "cut off')  # deliberately broken
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|malformed"):
+        jobs.ingest_json_lines(spark, str(tmp_path), root)
+    assert rows(ingest.read_clean_table(spark, root, "profiles")) == profiles

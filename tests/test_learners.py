@@ -28,7 +28,9 @@ def planted(seed: int = 3):
     return n_users, n_items, train, held
 
 
-def test_warp_ranks_held_out_likes_first(spark):
+@pytest.mark.parametrize("block_ids", [50_000, 15])
+def test_warp_ranks_held_out_likes_first(spark, monkeypatch, block_ids):
+    monkeypatch.setattr(warp, "BLOCK_IDS", block_ids)
     n_users, n_items, train, held = planted()
     df = spark.createDataFrame(train, "user_idx long, item_idx long, label int")
     model = warp.fit_warp(df, n_users, n_items, rank=8, epochs=8, learning_rate=0.1, seed=5)
