@@ -8,7 +8,7 @@ gets its target itself, so that it isn't lost beside large ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from savorank.operators.ranking import rank_within, running_total
@@ -66,16 +66,14 @@ def apportion(sources: DataFrame, seats: int) -> DataFrame:
     return quotas
 
 
-def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                source_column: str = "source", weights: tuple[float, ...] = (5, 2, 1), percent: int = 150,
-                most_repeats: int = 2, seed: int = 11, order_column: str | None = None) -> DataFrame:
-    """(id, size, source_size, target, taken) for every row; ``taken`` counts the words that the mix takes.
+def _turn(seed: int, name: str, number: str) -> Column:
+    """Documents of a source are taken in the order of this."""
+    return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("name"), F.col(number).alias("id"))
 
-    A size is the number of words, 0 for null. Only the documents at the end of a source's quota are taken in
-    part, so a source misses its target by about one block. Null is a source of its own. Rows that repeat an id
-    count on their own. The same input gives the same mix. The seeded order is that of ``order_column``, by default
-    the id.
-    """
+
+def _taken(documents: DataFrame, id_column: str, text_column: str, source_column: str, weights: tuple[float, ...], percent: int,
+           most_repeats: int, seed: int, order_column: str | None) -> DataFrame:
+    """(id, source, turn, size, source_size, target, taken) for every row."""
     spark = documents.sparkSession
     words = F.regexp_count(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]+"))
     folder = fresh_dir(spark, "mix")
@@ -90,13 +88,47 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
     small = sources.where(F.col("target") < BLOCK_WORDS).withColumn("quota", F.round("target").cast("long"))
     quotas = materialize(dealt.unionByName(small), f"{folder}/quotas")  # in words
 
-    order = [F.xxhash64(F.lit(seed), "name"), F.col("name"), F.col("size"), F.col("id")]
-    placed = running_total(sized, ["source"], order, "size", "end")
+    placed = running_total(sized.withColumn("turn", _turn(seed, "name", "id")), ["source"], ["turn"], "size", "end")
     match = placed["source"].eqNullSafe(quotas["source"])
     mixed = placed.join(quotas, match).drop(quotas["source"])
     words = F.least(F.col("quota"), F.col("source_size") * most_repeats)
     mixed = mixed.withColumn("passes", F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0))
     rest = words - F.col("passes") * F.col("source_size")
     part = F.greatest(F.lit(0), F.least(F.col("end"), rest) - (F.col("end") - F.col("size")))
-    return mixed.select(F.col("id").alias(id_column), "size", "source_size", "target",
-                        (F.col("passes") * F.col("size") + part).cast("long").alias("taken"))
+    return mixed.withColumn("taken", (F.col("passes") * F.col("size") + part).cast("long"))
+
+
+def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                source_column: str = "source", weights: tuple[float, ...] = (5, 2, 1), percent: int = 150,
+                most_repeats: int = 2, seed: int = 11) -> DataFrame:
+    """(id, size, source_size, target, taken) for every row; ``taken`` counts the words that the mix takes.
+
+    A size is the number of words, 0 for null. Only the documents at the end of a source's quota are taken in
+    part, so a source misses its target by about one block. Null is a source of its own. Rows that repeat an id
+    count on their own. The same input gives the same mix.
+    """
+    taken = _taken(documents, id_column, text_column, source_column, weights, percent, most_repeats, seed, None)
+    return taken.select(F.col("id").alias(id_column), "size", "source_size", "target", "taken")
+
+
+def repeat_documents(documents: DataFrame, number_column: str, id_column: str = "doc_id", text_column: str = "text",
+                     source_column: str = "source", weights: tuple[float, ...] = (5, 2, 1), percent: int = 150,
+                     most_repeats: int = 2, seed: int = 11) -> DataFrame:
+    """The mix of ``mix_sources`` in whole documents: each row as many times as the mix takes it, to the nearest copy.
+
+    ``number_column`` tells rows apart that share an id. In its source's order a row is taken as often as the last one or once more. So
+    one small row per source says where the copies change, and the documents themselves aren't shuffled.
+    """
+    spark = documents.sparkSession
+    taken = _taken(documents, number_column, text_column, source_column, weights, percent, most_repeats, seed, id_column)
+    copies = taken.where("size > 0").withColumn("copies", F.round(F.col("taken") / F.col("size")).cast("int"))
+    counts = copies.groupBy("source", "copies").agg(F.max("turn").alias("last"))
+    limits = counts.groupBy("source").agg(F.min("copies").alias("least"), F.max("copies").alias("most"),
+                                          F.max_by("last", "copies").alias("last"))
+    limits = materialize(limits.withColumnRenamed("source", "of"), fresh_dir(spark, "copies"))
+    if limits.count() * 100 <= 32 << 20:
+        limits = F.broadcast(limits)
+    times = F.when(_turn(seed, id_column, number_column) <= F.col("last"), F.col("most")).otherwise(F.col("least"))
+    rows = documents.where(F.col(text_column).rlike(r"[^\x20\x09-\x0D]"))
+    rows = rows.join(limits, F.col(source_column).eqNullSafe(F.col("of")))
+    return rows.select(*documents.columns, F.explode(F.array_repeat(F.lit(1), times)).alias("copy")).drop("copy")
