@@ -15,52 +15,63 @@ from savorank.llm import jobs
 from savorank.llm.decontamination import find_leaks
 from savorank.llm.near_duplicates import near_duplicates
 from savorank.llm.quality_rules import judge_quality
-from savorank.llm.source_mixing import mix_sources
+from savorank.llm.source_mixing import repeat_documents
 from savorank.session import fresh_dir
 from savorank.sources.storage import materialize
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``_row`` number. They are written, so that a task that runs again sees the same numbers."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), fresh_dir(spark, "numbered"))
+#: Removed documents that are sent to all tasks at most. More are joined by a shuffle.
+MOST_SENT = 2_000_000
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``number`` for each row, and columns renamed so that no stage's own can clash with them.
+
+    Numbers follow the places of the rows in the table, so each scan of a stage's written table gives the same ones.
+    """
+    names = [c if c in ("doc_id", "text", "source") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    return docs.toDF(*names).withColumn("number", F.monotonically_increasing_id())
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names again."""
+    return rows.select(_numbered(docs).drop("number").columns).toDF(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return judge_quality(docs).where("kept").select(docs.columns)
+    """Drop the documents that the quality rules reject, among them those without text."""
+    return _restored(judge_quality(_numbered(docs)).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates (five-word shingles, similarity 0.8 or more).
 
-    The first has the least doc_id; null comes last. Of rows that repeat a doc_id only near copies go.
+    The first has the least doc_id; null comes last. Of rows that repeat a doc_id only near copies go. Documents without text stay.
     """
-    rows = _numbered(spark, docs)
-    copies = near_duplicates(rows, "_row").where("_row != component_id").select("_row", "component_id")
+    rows = _numbered(docs)
+    copies = near_duplicates(rows, "number").where("number != component_id").select("number", "component_id")
     copies = materialize(copies, fresh_dir(spark, "copies"))
     members = copies.union(copies.select("component_id", "component_id").distinct())
-    named = rows.select("_row", "doc_id").join(members, "_row")
-    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-    later = members.join(first.select("first._row"), "_row", "left_anti").select("_row")
-    return rows.join(later, "_row", "left_anti").select(docs.columns)
+    named = rows.select("number", "doc_id").join(members, "number")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first"))
+    later = materialize(members.join(first.select("first.number"), "number", "left_anti").select("number"),
+                        fresh_dir(spark, "later-copies"))
+    later = F.broadcast(later) if later.count() <= MOST_SENT else later
+    return _restored(rows.join(later, "number", "left_anti"), docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Documents without text hold none."""
     items = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    return find_leaks(docs, items).where(F.size("leaks") == 0).select(docs.columns)
+    return _restored(find_leaks(_numbered(docs), items).where(F.size("leaks") == 0), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop whole documents, so that the sources come near their target weights.
 
-    Each row is repeated or dropped on its own, also one whose doc_id is null or repeated.
+    Each row is repeated or dropped on its own, also one whose doc_id is null or repeated. Documents without text go.
     """
-    rows = _numbered(spark, docs)
-    taken = mix_sources(rows, "_row", order_column="doc_id").where("taken > 0")
-    copies = taken.select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    repeats = copies.where("copies > 0").select("_row", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    return rows.join(repeats, "_row").select(docs.columns)
+    return _restored(repeat_documents(_numbered(docs), "number"), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
