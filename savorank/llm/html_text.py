@@ -19,10 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+#: A whole tag. A quote opens a value only right after "=", and nothing is read twice.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>""")
+#: The same up to the first ">", for pages in which a quote is never closed.
+PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
+#: Elements whose content isn't markup, or no text of the page.
+SKIPPED = frozenset("script style noscript template textarea title iframe svg".split())
+#: Those of them that end with the page if they have no end tag.
+SKIPPED_TO_END = frozenset("script style textarea title iframe".split())
 ATTRIBUTES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements that only stand inside a line of text.
@@ -87,6 +91,43 @@ def _unwanted(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def read_tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """(start, end, "" or "/", name, attributes) of each tag; the name is empty for what is no text: comments, scripts and the like.
+
+    Reads forward only, so the time grows with the page's length also on broken markup. A "<" that starts no tag is text. A tag that the
+    page ends in is left out.
+    """
+    at, tag, endless = 0, TAG, set()
+    while (start := page.find("<", at)) >= 0:
+        follows = page[start + 1:start + 3]
+        if follows[:1] in ("!", "?") or follows[:1] == "/" and not follows[1:].isalpha():
+            comment = page.startswith("<!--", start)
+            end = page.find("-->" if comment else ">", start + (2 if comment else 1))
+            at = len(page) if end < 0 else end + (3 if comment else 1)
+            yield start, at, "", "", ""
+            continue
+        if not (follows[:1].isascii() and follows[:1].isalpha() or follows[:1] == "/" and follows[1:].isascii()):
+            at = start + 1
+            continue
+        found = tag.match(page, start)
+        if not found and tag is TAG:
+            tag = PLAIN_TAG
+            found = tag.match(page, start)
+        if not found:
+            yield start, len(page), "", "", ""
+            return
+        at, name = found.end(), found[2].lower()
+        if name in SKIPPED and not found[1] and name not in endless and not (name == "svg" and found[3].endswith("/")):
+            end = re.compile(rf"</{name}(?=[\s/>])[^>]*+>", re.I).search(page, at)
+            if end or name in SKIPPED_TO_END:
+                at = end.end() if end else len(page)
+            else:
+                endless.add(name)
+            yield start, at, "", "", ""
+        else:
+            yield start, at, found[1], "" if name in SKIPPED else name, found[3]
+
+
 class _Page:
     """A page's texts and tags in order, with the extent of its unwanted elements."""
 
@@ -99,11 +140,11 @@ class _Page:
         self._blocks: list[int] = []
         self._articles = self._around = 0  # all so far, and those still open
         at = 0
-        for token in TOKENS.finditer(page):
-            self._text(page[at:token.start()])
-            at = token.end()
-            if token[3]:
-                (self._end_tag if token[2] else self._start_tag)(token[3].lower(), token[4])
+        for start, end, slash, name, attributes in read_tags(page):
+            self._text(page[at:start])
+            at = end
+            if name:
+                (self._end_tag if slash else self._start_tag)(name, attributes)
         self._text(page[at:])
         self._close(0)
         self.unwanted = [(start, end, name, self._articles > known) for start, end, name, known in self.unwanted]

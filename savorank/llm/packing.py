@@ -77,6 +77,7 @@ def _cut(length: int, kind: pa.DataType, whole: bool):
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows.clear()
+                pa.default_memory_pool().release_unused()
         close()
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)

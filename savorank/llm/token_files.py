@@ -135,6 +135,7 @@ def encode_rows(batches: Iterator[pa.RecordBatch], spec: str, end_id: int, by_wo
             tokens, offsets = encode(texts.slice(start, end - start))
             tokens = np.insert(tokens, offsets[1:], end_id)
             yield batch.slice(start, end - start), tokens, offsets + np.arange(len(offsets))
+            pa.default_memory_pool().release_unused()  # else two workers keep 150 MB of an executor
 
 
 def _encode(spec: str, end_id: int, by_word: bool, most_words: int):

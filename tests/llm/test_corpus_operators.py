@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -182,3 +183,22 @@ def test_main_text_of_nested_and_neighbouring_articles():
     assert main_text(f"<main><h1>Title</h1><article><p>{one}</article></main>", costs) == f"Title\n{one}"
     assert main_text(f'<article>{one}</article><div class="ad">Buy</div><article>{two}</article>', costs) == f"{one}\n{two}"
     assert main_text(f"<p>Before</p><article>{one}</article><p>After</p>", costs) == one
+
+
+@pytest.mark.parametrize("page, text", [  # deliberately broken markup
+    ("<article><p>Fine</p><a href=x title=don't>Link text</a><p>More text that isn't lost</p></article>",
+     "Fine\nLink text\nMore text that isn't lost"),
+    ('<p title="5" tall">Hello', "Hello"),
+    ("a < b and <b>c</b> &lt;d&gt; </3 <a href='x", "a < b and c <d>"),
+    ("<p>1<script>if (a<b) '</p>'</script >2</p><!-- <p>no</p> --><p title='>'>3", "12\n3"),
+    ("<p>x</p><svg><p>kept</p><svg/>", "x\nkept"),
+])
+def test_text_of_broken_pages(page, text):
+    assert main_text(page, {}) == text
+
+
+@pytest.mark.parametrize("piece", ["<a 'x' ", '<a x="', "<svg>", "<!--", "</", "<a =", "<ul><li>", "<a b='>"])
+def test_broken_pages_take_time_in_proportion(piece):
+    start = time.process_time()
+    main_text(piece * (1_000_000 // len(piece)), {})
+    assert time.process_time() - start < 5
