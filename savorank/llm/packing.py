@@ -34,8 +34,8 @@ def _encode(spec: str, end_id: int, by_word: bool, most_words: int):
             ends = pa.array(offsets * TOKEN_BYTES, pa.int32())
             data = pa.Array.from_buffers(pa.binary(), rows.num_rows, [None, ends.buffers()[1], pa.py_buffer(tokens.astype("<i4"))])
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(np.full(rows.num_rows, part, np.int32)), pa.array(before + offsets[:-1]), data],
-                ["id", "part", "part_start", "tokens"])
+                [rows.column(0), pa.array(np.full(rows.num_rows, part, np.int32)), pa.array(before + offsets[:-1]),
+                 pa.array(before + offsets[1:]), data], ["id", "part", "part_start", "part_end", "tokens"])
             before += int(offsets[-1])
     return run
 
@@ -100,9 +100,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, lengt
     kind = rows.schema["id"].dataType
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
     encoded = materialize(rows.mapInArrow(_encode(spec, end_id, by_word, most_words),
-                                          f"id {kind.simpleString()}, part int, part_start long, tokens binary"),
+                                          f"id {kind.simpleString()}, part int, part_start long, part_end long, tokens binary"),
                           fresh_dir(spark, "packing"))
-    sizes = encoded.groupBy("part").agg(F.max(F.col("part_start") + F.octet_length("tokens") / TOKEN_BYTES).alias("size"))
+    sizes = encoded.groupBy("part").agg(F.max("part_end").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).cast("long").alias("before"))
     # One row of 12 bytes per file, so a million files take 12 MB.
