@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from savorank.functions.vectors import fold_bias
 from savorank.models import lambdarank, warp
-from savorank.operators import candidates, cleaning, encoding, features, metrics, ratings, scoring, social, splits
+from savorank.operators import (candidates, cleaning, encoding, features, metrics, ratings, scoring, social, splits,
+                                vector_index)
 from savorank.operators.ratings import PAIR
 from savorank.plans import ingest, model_selection, new_restaurants, serving, single_level, two_level
 from savorank.session import fresh_dir, output_dir
@@ -333,12 +334,16 @@ def precision_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.precision_ceiling(dated.where(F.col("split") == "test"), 10)
 
 
-def _recommend(inp: Inputs, k: int = 10, exclude_train: bool = False, approximate: bool = False) -> DataFrame:
+def _folded_sides(inp: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The vectors of all test users and of the whole catalog, as they are multiplied."""
     test_users = inp.dated.where(F.col("split") == "test").select("user_id").distinct()
-    users = scoring.folded_vectors(inp.reviewer_vectors.join(test_users, "user_id", "left_semi"), "user_id")
-    items = scoring.folded_vectors(inp.venue_vectors, "business_id")
+    return (scoring.folded_vectors(inp.reviewer_vectors.join(test_users, "user_id", "left_semi"), "user_id"),
+            scoring.folded_vectors(inp.venue_vectors, "business_id"))
+
+
+def _recommend(inp: Inputs, k: int = 10, exclude_train: bool = False) -> DataFrame:
     exclude = inp.dated.where(F.col("split") == "train1").select(*PAIR) if exclude_train else None
-    return scoring.top_k_catalog(users, items, k, exclude=exclude, approximate=approximate)
+    return scoring.top_k_catalog(*_folded_sides(inp), k, exclude=exclude)
 
 
 def recommend_top10(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,8 +354,10 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommend(Inputs(spark, data_dir), exclude_train=True)
 
 
-def recommend_top10_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _recommend(Inputs(spark, data_dir), approximate=True)
+def recommend_top10_approx(spark: SparkSession, data_dir: str, probes: int | None = None) -> DataFrame:
+    """Nearly the lists of ``recommend_top10``, from a part of the catalog for each user; see ``vector_index.search``."""
+    users, items = _folded_sides(Inputs(spark, data_dir))
+    return vector_index.search(users, vector_index.build_index(items), 10, probes)
 
 
 def auc_by_activity_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -532,14 +539,15 @@ def similar_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_level_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
-    encoded, dictionary = single_level.prepare(Inputs(spark, data_dir).pairs)
+    encoded, dictionary = single_level.prepare(splits.holdout_split(Inputs(spark, data_dir).pairs, seed=11))
     root = fresh_dir(spark, "single-level-prepare")
     storage.commit_tables(spark, root, {"encoded": encoded, "dictionary": dictionary})
     return storage.read_committed(spark, root, "encoded")
 
 
-def single_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return single_level.run(spark, Inputs(spark, data_dir).pairs, fresh_dir(spark, "single-level"))
+def single_level_job(spark: SparkSession, data_dir: str, run_root: str | None = None, **training) -> DataFrame:
+    """Split, encode, train and evaluate; the split, encoded tables and model stay in ``run_root``, a new folder by default."""
+    return single_level.run(spark, Inputs(spark, data_dir).pairs, run_root or fresh_dir(spark, "single-level"), **training)
 
 
 def two_level_job(spark: SparkSession, data_dir: str, stages: list[str] | None = None, run_root: str | None = None,

@@ -1,4 +1,4 @@
-"""Scoring with a factor model: observed pairs, whole-catalog top-k, approximate top-k.
+"""Scoring with a factor model: observed pairs and whole-catalog top-k.
 
 A factor model is two tables, (user_id, bias, factors) and (business_id, bias, factors).
 
@@ -94,7 +94,7 @@ def _exact_scores(P: np.ndarray, Q: np.ndarray) -> np.ndarray:
     return S
 
 
-def _block_top_k(k: int, approximate: bool):
+def _block_top_k(k: int):
     def score(batches):
         for batch in batches:
             users_col, items_col = batch.column("users"), batch.column("items")
@@ -107,10 +107,7 @@ def _block_top_k(k: int, approximate: bool):
                     continue
                 order = np.argsort(iids, kind="stable")      # ties go to the smaller business_id
                 iids, Q = iids[order], Q[order]
-                if approximate:
-                    S = (P.astype(np.float32) @ Q.astype(np.float32).T).astype(np.float64)
-                else:
-                    S = _exact_scores(P, Q)
+                S = _exact_scores(P, Q)
                 if seen_col is not None and seen_col[r].is_valid:
                     seen_users, seen_items = seen_col[r].values.flatten()
                     su = seen_users.to_numpy(zero_copy_only=False)
@@ -121,24 +118,8 @@ def _block_top_k(k: int, approximate: bool):
                     cols = [ipos[b] for u, b in zip(su, si) if u in upos and b in ipos]
                     S[rows, cols] = -np.inf
                 kk = min(k, S.shape[1])
-                if approximate:
-                    # Candidates by the fast float32 product, then exact scores for them only.
-                    kc = min(2 * k, S.shape[1])               # over-fetch, then re-rank exactly
-                    cand = np.argpartition(-S, kc - 1, axis=1)[:, :kc] if kc < S.shape[1] \
-                        else np.tile(np.arange(S.shape[1]), (S.shape[0], 1))
-                    cand.sort(axis=1)
-                    excluded = np.isneginf(np.take_along_axis(S, cand, axis=1))
-                    gathered = Q[cand]                       # (users, candidates, components)
-                    exact = np.zeros(cand.shape)
-                    for j in range(P.shape[1]):
-                        exact += P[:, j:j + 1] * gathered[:, :, j]
-                    exact[excluded] = -np.inf
-                    pick = np.argsort(-exact, axis=1, kind="stable")[:, :kk]
-                    top_idx = np.take_along_axis(cand, pick, axis=1)
-                    top_val = np.take_along_axis(exact, pick, axis=1)
-                else:
-                    top_idx = np.argsort(-S, axis=1, kind="stable")[:, :kk]
-                    top_val = np.take_along_axis(S, top_idx, axis=1)
+                top_idx = np.argsort(-S, axis=1, kind="stable")[:, :kk]
+                top_val = np.take_along_axis(S, top_idx, axis=1)
                 keep = np.isfinite(top_val)
                 urow = np.repeat(np.arange(len(uids)), kk).reshape(len(uids), kk)
                 out_u.append(uids[urow[keep]])
@@ -188,18 +169,15 @@ def _stream_top_k(ids: np.ndarray, vectors: np.ndarray, k: int):
 
 
 def top_k_catalog(users: DataFrame, items: DataFrame, k: int = 10, exclude: DataFrame | None = None,
-                  user_block: int = 2048, item_block: int = 2048, approximate: bool = False) -> DataFrame:
+                  user_block: int = 2048, item_block: int = 2048) -> DataFrame:
     """Per user, the ``k`` best catalog items by the inner product of their vectors.
 
     ``users``: (user_id, vec); ``items``: (business_id, vec), vectors already in the form to
     multiply. ``exclude``: optional (user_id, business_id) pairs never to recommend; the cut to
     ``k`` comes after the exclusion. Ties go to the smaller business_id. Returns
     (user_id, rank, business_id, score).
-
-    ``approximate`` selects candidates with a float32 product and re-scores only those exactly:
-    faster on large catalogs, and each score shown is still the exact one.
     """
-    if not approximate and fits_broadcast(items, "vec", CATALOG_LIMIT_BYTES):
+    if fits_broadcast(items, "vec", CATALOG_LIMIT_BYTES):
         catalog = items.select("business_id", "vec").orderBy("business_id").toArrow()
         if not catalog.num_rows:
             return users.select("user_id", F.lit(0).alias("rank"), F.lit("").alias("business_id"), F.lit(0.0).alias("score")).limit(0)
@@ -229,7 +207,7 @@ def top_k_catalog(users: DataFrame, items: DataFrame, k: int = 10, exclude: Data
                 .agg(F.collect_list(F.struct("user_id", "business_id")).alias("seen")))
         block_pairs = block_pairs.join(seen, ["ub", "ib"], "left")
     candidates = block_pairs.mapInArrow(
-        _block_top_k(k, approximate), "user_id string, business_id string, score double")
+        _block_top_k(k), "user_id string, business_id string, score double")
     ranked = top_k(candidates, ["user_id"], [F.desc("score"), F.asc("business_id")], k)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "business_id", "score")
 

@@ -18,9 +18,8 @@ from savorank.operators.scoring import folded_vectors, score_pairs, top_k_catalo
 from savorank.sources import storage
 
 
-def prepare(pairs: DataFrame, seed: int = 11):
+def prepare(split: DataFrame):
     """(encoded rows, dictionary): encoded has user_id, business_id, user_idx, item_idx, label, split."""
-    split = splits.holdout_split(pairs, seed=seed)
     train = split.where(F.col("split") == "train")
     dictionary = encoding.id_dictionary(train)
     encoded = encoding.encode_ids(split, dictionary).select(*PAIR, "user_idx", "item_idx", "label", "split")
@@ -41,8 +40,10 @@ def evaluate(test: DataFrame, user_vectors: DataFrame, venue_vectors: DataFrame,
 
 
 def run(spark: SparkSession, pairs: DataFrame, out_root: str, rank: int = 50, epochs: int = 7,
-        learning_rate: float = 0.005) -> DataFrame:
-    encoded, dictionary = prepare(pairs)
+        learning_rate: float = 0.005, seed: int = 11) -> DataFrame:
+    storage.commit_tables(spark, f"{out_root}/split", {
+        "split": splits.holdout_split(pairs, seed=seed).select(*PAIR, "rating", "label", "split")})
+    encoded, dictionary = prepare(storage.read_committed(spark, f"{out_root}/split", "split"))
     prepared = storage.commit_tables(spark, f"{out_root}/prepare", {
         "train": encoded.where(F.col("split") == "train"),
         "test": encoded.where(F.col("split") == "test"),

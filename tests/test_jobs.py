@@ -146,3 +146,14 @@ def test_a_bad_json_line_stops_the_ingest_and_leaves_earlier_tables(spark, small
     with pytest.raises(Exception, match="MALFORMED|FAILFAST|malformed"):
         jobs.ingest_json_lines(spark, str(tmp_path), root)
     assert rows(ingest.read_clean_table(spark, root, "profiles")) == profiles
+
+
+def test_single_level_job_leaves_its_split(spark, small_dir):
+    root = fresh_dir(spark, "single")
+    report = jobs.single_level_job(spark, small_dir, root, rank=4, epochs=1).collect()
+    assert len(report) == 1
+    split = storage.read_committed(spark, f"{root}/split", "split")
+    pairs = jobs.pair_ratings(spark, small_dir)
+    assert rows(split.select("user_id", "business_id", "label")) == rows(pairs.select("user_id", "business_id", "label"))
+    expected = splits.holdout_split(pairs, seed=11)
+    assert rows(split.select("user_id", "business_id", "split")) == rows(expected.select("user_id", "business_id", "split"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from savorank import jobs
-from savorank.operators import scoring, social
+from savorank.operators import scoring, social, vector_index
 from savorank.plans import model_selection, new_restaurants, serving
 from savorank.session import fresh_dir
 from savorank.sources import storage
@@ -145,3 +145,23 @@ def test_comparison_repeats_the_single_reports(spark, data_root):
     assert rows["first_level"].mean_auc == pytest.approx(jobs.mean_auc(spark, folder).first().mean_auc)
     assert rows["first_level"].map == pytest.approx(jobs.map_at_10_heldout(spark, folder).first()[0])
     assert len({(r.n_auc_users, r.n_map_users) for r in rows.values()}) == 1
+
+
+def test_index_search_is_exact_with_all_lists(spark, tables):
+    users, venues, _, _, vectors, _, model = tables
+    users = scoring.folded_vectors(model(users, "user_id"), "user_id")
+    items = scoring.folded_vectors(model(venues, "business_id"), "business_id")
+    index = vector_index.build_index(items, 6)
+    exact = sorted(map(tuple, scoring.top_k_catalog(users, items, 10).collect()))
+    assert sorted(map(tuple, vector_index.search(users, index, 10, 6).collect())) == exact
+    few = vector_index.search(users, index, 30, 1).groupBy("user_id").count().collect()
+    assert {r["count"] for r in few} == {30}  # more lists are searched where one is too short
+    assert vector_index.search(users, vector_index.build_index(items.limit(0)), 10).count() == 0
+
+
+def test_approximate_lists_are_nearly_the_exact_ones(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    exact, found = ({(r.user_id, r.business_id): r.score for r in f(spark, folder).collect()}
+                    for f in (jobs.recommend_top10, jobs.recommend_top10_approx))
+    assert len(found) == len(exact) and len(found.keys() & exact.keys()) >= 0.9 * len(exact)
+    assert all(found[p] == pytest.approx(exact[p]) for p in found.keys() & exact.keys())
