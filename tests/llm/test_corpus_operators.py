@@ -202,3 +202,18 @@ def test_broken_pages_take_time_in_proportion(piece):
     start = time.process_time()
     main_text(piece * (1_000_000 // len(piece)), {})
     assert time.process_time() - start < 5
+
+
+def test_leaks_need_the_order_of_words_and_several_passes_find_the_same(spark, monkeypatch):
+    """The items and documents are made up for the test."""
+    items = {"short": "yes", "france": "What is the capital of France? Paris", **{f"q{i}": f"{sentence(i, 12)}? {sentence(50 + i, 3)}" for i in range(9)}}
+    documents = {"chance": "of what is the capital gain in france is it paris yes yes", "asked": f"He said: {items['france']}, and left.",
+                 "two": f"{sentence(80, 90)} {items['q3']} {sentence(81, 9)} {items['q1'].upper()}", "none": None,
+                 "shuffled": " ".join(sorted(items["q2"].split()))}
+    table = spark.createDataFrame(list(documents.items()), "doc_id string, text string")
+    benchmark = spark.createDataFrame([*items.items(), ("null", None)], "item_id string, text string")
+    once = by_id(find_leaks(table, benchmark))
+    assert {i: [x.item_id for x in r.leaks] for i, r in once.items()} == {
+        "chance": [], "asked": ["france"], "two": ["q1", "q3"], "none": [], "shuffled": []}
+    monkeypatch.setattr("savorank.llm.decontamination.INDEX_BYTES", 200)
+    assert by_id(find_leaks(table, benchmark)) == once
