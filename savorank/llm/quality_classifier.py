@@ -169,7 +169,7 @@ def classify_documents(documents: DataFrame, labels: DataFrame, id_column: str =
     others = rows.select(*fields, *[F.lit(None).cast(labels.schema[t].dataType).alias(t) for t in targets]) \
         .join(labels.select(id_column), id_column, "left_anti")
     share = min(1.0, 2 * UNLABELLED / max(rows.count(), 1))
-    others = others.where(F.pmod(order, F.lit(1 << 20)) < int(share * (1 << 20))).limit(UNLABELLED)
+    others = others.where(F.pmod(order, F.lit(1 << 20)) < int(share * (1 << 20))).orderBy(order).limit(UNLABELLED)
     views, given = [], []
     for sample in (known, others):
         for batch in sample.repartition(1 + LABELLED // 500).mapInArrow(_sample_views(len(metadata), len(targets)),
