@@ -8,30 +8,35 @@ venue never concentrates a tenth of all pairs on one reducer; above the limit AQ
 splits that partition.
 
 Whole-catalog top-k never materialises user x venue pairs as rows. A catalog whose measured size is under a limit
-is sent to every executor once, and users stream past it without any shuffle. A larger one is packed into blocks, as
-are the users; every user block meets every venue block once (block ids are replicated and joined, so a
-task receives one block pair), NumPy scores the pair of blocks, and only the best ``k`` venues per
-user and block leave the task. A per-user top-k over those few candidates finishes the job.
+is sent to every executor once, and users stream past it. A larger one is dealt into blocks, as are the users, and every
+user block meets every venue block once. NumPy scores them, and only the best ``k`` venues per user and block leave the task.
+A per-user top-k over those few candidates finishes the job.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from savorank.functions.vectors import additive_score, dot, fold_bias, folded_score
 from savorank.operators.ranking import top_k
+from savorank.session import fresh_dir
+from savorank.sources import storage
 
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 #: Greatest catalog that each Python worker may hold, and users and venues that are scored at once.
 CATALOG_LIMIT_BYTES = 64 * 1024 * 1024
-USERS_AT_ONCE, ITEMS_AT_ONCE = 256, 4096
+USERS_AT_ONCE, ITEMS_AT_ONCE = 256, 16_384
+#: Products of a user and an item that one task works out.
+TASK_PRODUCTS = 5_000_000_000
 
 # The block scorer runs in Python workers; shipping this module's functions by value means
 # executors need only NumPy and PyArrow, not this package.
@@ -76,100 +81,116 @@ def folded_vectors(vectors: DataFrame, id_col: str) -> DataFrame:
     return vectors.select(id_col, fold_bias(F.col("factors"), F.col("bias")).alias("vec"))
 
 
-def _block_arrays(block):
-    # flatten() honours the offset of a sliced array; field() and .values do not.
-    id_field, vec_field = block.flatten()
-    ids = np.asarray(id_field.to_numpy(zero_copy_only=False), dtype=object)
-    n = len(ids)
-    mat = np.asarray(vec_field.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
-    width = mat.size // n if n else 0
-    return ids, mat.reshape(n, width)
+class Catalog:
+    """Items that users are scored against. ``ids`` ascend; ``vectors`` has a row for each.
 
+    Exact scores are only worked out where a product in single precision comes near a user's ``k``-th best so far. Items come
+    with the longest vectors first, so a user is done as soon as no later item could be long enough.
+    """
 
-def _exact_scores(P: np.ndarray, Q: np.ndarray) -> np.ndarray:
-    """P @ Q.T summed left to right over components, bit-identical to the JVM's ``dot``."""
-    S = np.zeros((P.shape[0], Q.shape[0]))
-    for j in range(P.shape[1]):
-        S += np.multiply.outer(P[:, j], Q[:, j])
-    return S
-
-
-def _block_top_k(k: int):
-    def score(batches):
-        for batch in batches:
-            users_col, items_col = batch.column("users"), batch.column("items")
-            seen_col = batch.column("seen") if "seen" in batch.schema.names else None
-            out_u, out_i, out_s = [], [], []
-            for r in range(batch.num_rows):
-                uids, P = _block_arrays(users_col[r].values)
-                iids, Q = _block_arrays(items_col[r].values)
-                if len(uids) == 0 or len(iids) == 0:
-                    continue
-                order = np.argsort(iids, kind="stable")      # ties go to the smaller business_id
-                iids, Q = iids[order], Q[order]
-                S = _exact_scores(P, Q)
-                if seen_col is not None and seen_col[r].is_valid:
-                    seen_users, seen_items = seen_col[r].values.flatten()
-                    su = seen_users.to_numpy(zero_copy_only=False)
-                    si = seen_items.to_numpy(zero_copy_only=False)
-                    upos = {u: n for n, u in enumerate(uids)}
-                    ipos = {b: n for n, b in enumerate(iids)}
-                    rows = [upos[u] for u, b in zip(su, si) if u in upos and b in ipos]
-                    cols = [ipos[b] for u, b in zip(su, si) if u in upos and b in ipos]
-                    S[rows, cols] = -np.inf
-                kk = min(k, S.shape[1])
-                top_idx = np.argsort(-S, axis=1, kind="stable")[:, :kk]
-                top_val = np.take_along_axis(S, top_idx, axis=1)
-                keep = np.isfinite(top_val)
-                urow = np.repeat(np.arange(len(uids)), kk).reshape(len(uids), kk)
-                out_u.append(uids[urow[keep]])
-                out_i.append(iids[top_idx[keep]])
-                out_s.append(top_val[keep])
-            if out_u:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(out_u).tolist(), pa.string()),
-                     pa.array(np.concatenate(out_i).tolist(), pa.string()),
-                     pa.array(np.concatenate(out_s), pa.float64())],
-                    names=["user_id", "business_id", "score"])
-    return score
-
-
-def _stream_top_k(ids: np.ndarray, vectors: np.ndarray, k: int):
-    """Score users (user_id, vec, seen) against a catalog whose ``ids`` ascend."""
-    places = {b: n for n, b in enumerate(ids)}
-
-    def best(P: np.ndarray, seen: list) -> tuple[np.ndarray, np.ndarray]:
-        hidden = [(u, places[b]) for u, owned in enumerate(seen) for b in owned or () if b in places]
-        rows, columns = np.array(hidden, np.int64).reshape(-1, 2).T
-        scores, found = np.zeros((len(P), 0)), np.zeros((len(P), 0), np.int64)
-        for at in range(0, len(ids), ITEMS_AT_ONCE):
-            S = _exact_scores(P, vectors[at:at + ITEMS_AT_ONCE])
-            here = (columns >= at) & (columns < at + S.shape[1])
-            S[rows[here], columns[here] - at] = -np.inf
-            # Earlier venues have smaller ids and come first, so a stable sort settles ties.
-            S = np.concatenate([scores, S], 1)
-            order = np.argsort(-S, axis=1, kind="stable")[:, :k]
-            numbers = np.concatenate([found, np.broadcast_to(np.arange(at, at + S.shape[1] - found.shape[1]),
-                                                             (len(P), S.shape[1] - found.shape[1]))], 1)
-            scores, found = np.take_along_axis(S, order, 1), np.take_along_axis(numbers, order, 1)
-        return scores, found
-
+    def __init__(self, ids: pa.Array, vectors: np.ndarray):
+        lengths = np.sqrt((vectors**2).sum(1))
+        order = np.argsort(-lengths, kind="stable")
+        order = order[np.isfinite(lengths[order])]
+        self.ids, self.places, self.vectors, self.lengths = ids, order, vectors[order], lengths[order]
+        self.positions = np.full(len(lengths), -1)
+        self.positions[order] = np.arange(len(order))
+        self.longest = self.lengths.max(initial=0.0) or 1.0
+        self.rough = (self.vectors / self.longest).astype(np.float32)
+
+    def best(self, P: np.ndarray, k: int, hidden: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
+        """(row of ``P``, rank from 0, place in ``ids``, score) of the ``k`` greatest products; ties go to the smaller place.
+
+        ``hidden`` has rows of ``P`` and the places that they never get.
+        """
+        scores, places = np.full((len(P), k), -np.inf), np.full((len(P), k), len(self.ids))
+        lengths = np.sqrt((P**2).sum(1))
+        lengths[lengths == 0] = 1.0
+        rough = (P / lengths[:, None]).astype(np.float32)
+        margin = (P.shape[1] + 4) * 2.0**-23  # more than single precision is off by, for vectors no longer than 1
+        owner, gone = (hidden[0], self.positions[hidden[1]]) if hidden else (np.zeros(0, np.int64),) * 2
+        for at in range(0, len(self.places), ITEMS_AT_ONCE):
+            worst = scores[:, -1] / lengths / self.longest - margin
+            users = np.flatnonzero(worst <= self.lengths[at] / self.longest)
+            if not len(users):
+                break
+            S = rough[users] @ self.rough[at:at + ITEMS_AT_ONCE].T
+            here = (gone >= at) & (gone < at + S.shape[1]) & np.isin(owner, users)
+            S[np.searchsorted(users, owner[here]), gone[here] - at] = -np.inf
+            limit = worst[users]
+            if not at and S.shape[1] > k:
+                limit = np.partition(S, -k, axis=1)[:, -k] - 2 * margin
+            limit = np.maximum(limit, np.finfo(np.float32).min).astype(np.float32)
+            row, column = np.divmod(np.flatnonzero(S >= limit[:, None]), S.shape[1])
+            if len(row):
+                self._merge(P, users, row, at + column, scores, places)
+        row, rank = np.nonzero(scores > -np.inf)
+        return row, rank, places[row, rank], scores[row, rank]
+
+    def _merge(self, P: np.ndarray, users: np.ndarray, row: np.ndarray, item: np.ndarray, scores: np.ndarray, places: np.ndarray) -> None:
+        """Put the exact scores of some users' items among their best."""
+        score = np.zeros(len(row))
+        for j in range(P.shape[1]):  # left to right, bit-identical to the JVM's ``dot``
+            score += P[users, j][row] * self.vectors[item, j]
+        score[~np.isfinite(score)] = -np.inf
+        found, k = np.unique(row), scores.shape[1]
+        who = np.concatenate([np.repeat(found, k), row])
+        score = np.concatenate([scores[users[found]].ravel(), score])
+        place = np.concatenate([places[users[found]].ravel(), self.places[item]])
+        order = np.lexsort((place, -score, who))
+        first = order[np.searchsorted(who[order], found)[:, None] + np.arange(k)]
+        scores[users[found]], places[users[found]] = score[first], place[first]
+
+
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as rows."""
+    flat = vectors.combine_chunks().flatten() if isinstance(vectors, pa.ChunkedArray) else vectors.flatten()
+    return flat.to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def best_of(catalog: Catalog, users: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """(user_id, rank, business_id, score) for users (user_id, vec and, if some items are hidden from them, seen)."""
+    for batch in users.to_batches():
+        sizes, known = np.zeros(batch.num_rows, np.int64), np.zeros(0, np.int64)
+        if "seen" in batch.schema.names:
+            seen = batch.column("seen")
+            sizes = pc.fill_null(pc.list_value_length(seen), 0).to_numpy()
+            known = pc.fill_null(pc.index_in(seen.flatten(), value_set=catalog.ids), -1).to_numpy()
+        ends = np.append(0, np.cumsum(sizes))
+        for at in range(0, batch.num_rows, USERS_AT_ONCE):
+            part = batch.slice(at, USERS_AT_ONCE)
+            place = known[ends[at]:ends[at + part.num_rows]]
+            owner = np.repeat(np.arange(part.num_rows), sizes[at:at + part.num_rows])
+            row, rank, place, score = catalog.best(matrix(part.column("vec")), k, (owner[place >= 0], place[place >= 0]))
+            yield pa.RecordBatch.from_arrays([part.column("user_id").take(pa.array(row)), pa.array(rank + 1, pa.int32()),
+                                              catalog.ids.take(pa.array(place)), pa.array(score)], schema=TOP_K_SCHEMA)
+
+
+TOP_K_SCHEMA = pa.schema([("user_id", pa.string()), ("rank", pa.int32()), ("business_id", pa.string()), ("score", pa.float64())])
+
+
+def _stream_top_k(ids: pa.Array, vectors: np.ndarray, k: int):
+    """Score users (user_id, vec, seen) against a small catalog."""
     def run(batches):
+        catalog = Catalog(ids, vectors)
         for batch in batches:
-            for at in range(0, batch.num_rows, USERS_AT_ONCE):
-                part = batch.slice(at, USERS_AT_ONCE)
-                P = part.column(1).flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1)
-                scores, found = best(P, part.column(2).to_pylist())
-                user, rank = np.nonzero(np.isfinite(scores))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(user)), pa.array(rank + 1, pa.int32()),
-                     pa.array(ids[found[user, rank]].tolist(), pa.string()), pa.array(scores[user, rank])],
-                    ["user_id", "rank", "business_id", "score"])
+            yield from best_of(catalog, pa.Table.from_batches([batch]), k)
+    return run
+
+
+def block_top_k(k: int):
+    """Score a block of users against a block of items."""
+    def run(users: pa.Table, items: pa.Table) -> pa.Table:
+        if not users.num_rows or not items.num_rows:
+            return TOP_K_SCHEMA.empty_table()
+        items = items.sort_by("business_id")
+        catalog = Catalog(items["business_id"].combine_chunks().cast(pa.string()), matrix(items["vec"]))
+        return pa.Table.from_batches(best_of(catalog, users, k), TOP_K_SCHEMA)
     return run
 
 
 def top_k_catalog(users: DataFrame, items: DataFrame, k: int = 10, exclude: DataFrame | None = None,
-                  user_block: int = 2048, item_block: int = 2048) -> DataFrame:
+                  user_block: int = 50_000, item_block: int = 400_000) -> DataFrame:
     """Per user, the ``k`` best catalog items by the inner product of their vectors.
 
     ``users``: (user_id, vec); ``items``: (business_id, vec), vectors already in the form to
@@ -177,38 +198,30 @@ def top_k_catalog(users: DataFrame, items: DataFrame, k: int = 10, exclude: Data
     ``k`` comes after the exclusion. Ties go to the smaller business_id. Returns
     (user_id, rank, business_id, score).
     """
+    spark = users.sparkSession
+    users = storage.materialize(users.select("user_id", "vec"), f"{fresh_dir(spark, 'top-k')}/users")
+    n_users, n_items = users.count(), items.count()
+    if exclude is not None:
+        seen = exclude.groupBy("user_id").agg(F.collect_set("business_id").alias("seen"))
+        users = users.join(seen, "user_id", "left")
+    schema = "user_id string, rank int, business_id string, score double"
     if fits_broadcast(items, "vec", CATALOG_LIMIT_BYTES):
         catalog = items.select("business_id", "vec").orderBy("business_id").toArrow()
         if not catalog.num_rows:
-            return users.select("user_id", F.lit(0).alias("rank"), F.lit("").alias("business_id"), F.lit(0.0).alias("score")).limit(0)
-        ids = np.array(catalog["business_id"].to_pylist(), object)
-        vectors = np.array(catalog["vec"].combine_chunks().flatten()).reshape(len(ids), -1)
-        seen = (exclude.groupBy("user_id").agg(F.collect_set("business_id").alias("seen")) if exclude is not None
-                else users.sparkSession.createDataFrame([], "user_id string, seen array<string>"))
-        return users.join(seen, "user_id", "left").select("user_id", "vec", "seen").mapInArrow(
-            _stream_top_k(ids, vectors, k), "user_id string, rank int, business_id string, score double")
-    counts = users.agg(F.count(F.lit(1))).first()[0], items.agg(F.count(F.lit(1))).first()[0]
-    n_ub = max(1, math.ceil(counts[0] / user_block))
-    n_ib = max(1, math.ceil(counts[1] / item_block))
-    ub = users.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(n_ub)).cast("int"))
-    ib = items.withColumn("ib", F.pmod(F.xxhash64("business_id"), F.lit(n_ib)).cast("int"))
-    user_blocks = ub.groupBy("ub").agg(F.collect_list(F.struct("user_id", "vec")).alias("users"))
-    item_blocks = ib.groupBy("ib").agg(F.collect_list(F.struct("business_id", "vec")).alias("items"))
-    # Each user block is listed once per item block and vice versa; joining on (ub, ib) hands
-    # every task one pair of blocks.
-    user_side = user_blocks.withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))))
-    item_side = item_blocks.withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))))
-    block_pairs = user_side.join(item_side, ["ub", "ib"])
-    if exclude is not None:
-        seen = (exclude.select("user_id", "business_id")
-                .join(ub.select("user_id", "ub"), "user_id")
-                .join(ib.select("business_id", "ib"), "business_id")
-                .groupBy("ub", "ib")
-                .agg(F.collect_list(F.struct("user_id", "business_id")).alias("seen")))
-        block_pairs = block_pairs.join(seen, ["ub", "ib"], "left")
-    candidates = block_pairs.mapInArrow(
-        _block_top_k(k), "user_id string, business_id string, score double")
-    ranked = top_k(candidates, ["user_id"], [F.desc("score"), F.asc("business_id")], k)
+            return spark.createDataFrame([], schema)
+        ids = catalog["business_id"].combine_chunks().cast(pa.string())
+        tasks = math.ceil(n_users * n_items / TASK_PRODUCTS)
+        return users.repartition(max(1, tasks), "user_id").mapInArrow(_stream_top_k(ids, matrix(catalog["vec"]), k), schema)
+    n_ub, n_ib = max(1, math.ceil(n_users / user_block)), max(1, math.ceil(n_items / item_block))
+    # Every user is listed once per item block and vice versa, so each group is one pair of blocks.
+    user_side = (users.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(n_ub)).cast("int"))
+                 .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)))))
+    item_side = (items.select("business_id", "vec").withColumn("ib", F.pmod(F.xxhash64("business_id"), F.lit(n_ib)).cast("int"))
+                 .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1)))))
+    candidates = user_side.groupBy("ub", "ib").cogroup(item_side.groupBy("ub", "ib")).applyInArrow(block_top_k(k), schema)
+    if n_ib == 1:
+        return candidates
+    ranked = top_k(candidates.drop("rank"), ["user_id"], [F.desc("score"), F.asc("business_id")], k)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "business_id", "score")
 
 

@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from savorank.functions.vectors import dot
 from savorank.operators.ranking import top_k
+from savorank.operators.scoring import block_top_k, matrix
 from savorank.session import fresh_dir
 from savorank.sources import storage
 
 #: Users that one task compares with a cluster.
 SHARE_USERS = 20_000
+#: Products of users and centres that a task holds at once.
+LISTS_AT_ONCE = 200_000
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -61,38 +64,18 @@ def build_index(items: DataFrame, lists: int | None = None, seed: int = 7) -> Ve
 
 def _choose_lists(centres: np.ndarray, sizes: np.ndarray, probes: int, k: int):
     """Each user with the lists to search: the ``probes`` best, and more if these have fewer than ``k`` items."""
+    at_once = max(1, LISTS_AT_ONCE // len(sizes))
+
     def run(batches):
-        for batch in batches:
-            P = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
-            order = np.argsort(-(P @ centres.T), axis=1, kind="stable")
+        for part in (batch.slice(at, at_once) for batch in batches for at in range(0, batch.num_rows, at_once)):
+            order = np.argsort(-(matrix(part.column(1)) @ centres.T), axis=1, kind="stable")
             before = np.cumsum(sizes[order], axis=1) - sizes[order]
             user, place = np.nonzero((np.arange(len(sizes)) < probes) | (before < k))
-            chosen = batch.take(pa.array(user))
+            chosen = part.take(pa.array(user))
             yield pa.RecordBatch.from_arrays([*chosen.columns, pa.array(order[user, place], pa.int32())], ["user_id", "vec", "list"])
     return run
 
 
-def _best_of_list(k: int):
-    def run(users: pa.Table, items: pa.Table) -> pa.Table:
-        out = []
-        if users.num_rows and items.num_rows:
-            items = items.sort_by("business_id")
-            matrix = lambda t: np.array(t["vec"].combine_chunks().flatten()).reshape(t.num_rows, -1)
-            Q, ids = matrix(items), items["business_id"]
-            for at in range(0, users.num_rows, 1024):
-                part = users.slice(at, 1024)
-                P, scores = matrix(part), np.zeros((part.num_rows, len(Q)))
-                for c in range(P.shape[1]):  # the order in which pairs are scored elsewhere, so that scores are equal
-                    scores += np.multiply.outer(P[:, c], Q[:, c])
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                user = np.repeat(np.arange(part.num_rows), best.shape[1])
-                out.append(pa.table([part["user_id"].take(pa.array(user)), ids.take(pa.array(best.ravel())),
-                                     pa.array(scores[user, best.ravel()])], ["user_id", "business_id", "score"]))
-        schema = pa.schema([("user_id", pa.string()), ("business_id", pa.string()), ("score", pa.float64())])
-        return pa.concat_tables([t.cast(schema) for t in out]) if out else schema.empty_table()
-    return run
-
-
 def search(users: DataFrame, index: VectorIndex, k: int = 10, probes: int | None = None) -> DataFrame:
     """(user_id, rank, business_id, score): for each of (user_id, vec) about the ``k`` greatest inner products, with exact scores.
 
@@ -110,6 +93,6 @@ def search(users: DataFrame, index: VectorIndex, k: int = 10, probes: int | None
     asked = asked.join(shares, "list").withColumn("share", F.pmod(F.xxhash64("user_id"), "shares").cast("int")).drop("shares")
     items = index.items.join(shares, "list").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
     found = asked.groupBy("list", "share").cogroup(items.groupBy("list", "share")).applyInArrow(
-        _best_of_list(k), "user_id string, business_id string, score double")
-    ranked = top_k(found, ["user_id"], [F.desc("score"), F.asc("business_id")], k)
+        block_top_k(k), "user_id string, rank int, business_id string, score double")
+    ranked = top_k(found.drop("rank"), ["user_id"], [F.desc("score"), F.asc("business_id")], k)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "business_id", "score")
