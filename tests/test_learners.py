@@ -46,6 +46,16 @@ def test_warp_ranks_held_out_likes_first(spark, monkeypatch, block_ids):
     assert np.mean(aucs) > 0.7
 
 
+def test_more_users_need_no_more_rounds(spark, monkeypatch):
+    """Users are written once an epoch, however many blocks they fill."""
+    monkeypatch.setattr(warp, "BLOCK_IDS", 30)
+    n_users, n_items, train, _ = planted()
+    df = spark.createDataFrame([(u + n_users * copy, i, y) for copy in range(3) for u, i, y in train], "user_idx long, item_idx long, label int")
+    trainer = warp.WarpTrainer(df, 3 * n_users, n_items, rank=4).train(2)
+    assert sorted(r.user_idx for r in trainer.model().users.collect()) == list(range(3 * n_users))
+    assert len([n for n in storage.list_names(spark, trainer.run_dir) if n.startswith("epoch-")]) == 2
+
+
 def test_folded_score_ranks_like_the_trained_one(spark):
     """Default rank, epochs and rate. The saved model adds each bias to every component of its vector."""
     n_users, n_items, train, _ = planted()
