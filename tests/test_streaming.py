@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from savorank import jobs
+from savorank.session import fresh_dir
+from savorank.streaming.ratings import UpsertedTable
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +30,15 @@ def test_pair_stream_equals_batch(spark, small_dir, folder_dump):
 def test_ratings_stream_equals_batch(spark, small_dir, folder_dump):
     expected = jobs.extract_ratings(spark, small_dir).dropDuplicates(["review_id"])
     assert rows(jobs.streaming_ratings_ingest(spark, folder_dump)) == rows(expected)
+
+
+def test_merges_write_changed_rows_and_keep_the_newest(spark):
+    table = UpsertedTable(spark, fresh_dir(spark, "upserts"), ["id"], "id string, n bigint", most=3)
+    expected = {}
+    for turn in range(7):
+        changed = {f"k{i}": turn for i in range(turn, turn + 3)}
+        expected |= changed
+        table.merge(spark.createDataFrame(list(changed.items()), "id string, n bigint"))
+        assert {r.id: r.n for r in table.read().collect()} == expected
+    last = table._state()["runs"][0][-1]
+    assert spark.read.parquet(last).count() == 3
