@@ -101,6 +101,11 @@ class Inputs:
     def dated(self) -> DataFrame:
         return splits.dated_split(self.pair_aggs)
 
+    @cached_property
+    def pair_features(self) -> DataFrame:
+        """The features of all pairs, for jobs that train on them and then score them."""
+        return self._staged(_pair_features(self), "pair_features")
+
 
 # ---------------------------------------------------------------- ingest and cleaning
 
@@ -404,13 +409,14 @@ def label_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.label_candidates(mine_candidates(spark, data_dir))
 
 
-def _ranking_dataset(inp: Inputs) -> DataFrame:
+def _ranking_dataset(inp: Inputs, pair_features: DataFrame) -> DataFrame:
     mined = candidates.mine_candidates(inp.dated, inp.profiles, inp.reviewer_vectors, inp.venue_vectors)
-    return candidates.ranking_dataset(mined, _pair_features(inp))
+    return candidates.ranking_dataset(mined, pair_features)
 
 
 def ranking_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ranking_dataset(Inputs(spark, data_dir))
+    inp = Inputs(spark, data_dir)
+    return _ranking_dataset(inp, _pair_features(inp))
 
 
 def query_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,7 +430,7 @@ def lambda_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trained_ranker(inp: Inputs, rounds: int = 100) -> lambdarank.RankerModel:
     """Train on the ranking set, save to a fresh folder and load it back from there."""
-    ranker = lambdarank.fit_ranker(_ranking_dataset(inp), rounds=rounds)
+    ranker = lambdarank.fit_ranker(_ranking_dataset(inp, inp.pair_features), rounds=rounds)
     root = fresh_dir(inp.spark, "ranker")
     ranker.save(inp.spark, root)
     return lambdarank.RankerModel.load(inp.spark, root)
@@ -433,7 +439,7 @@ def _trained_ranker(inp: Inputs, rounds: int = 100) -> lambdarank.RankerModel:
 def train_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     ranker = _trained_ranker(inp)
-    test = _pair_features(inp).where(F.col("split") == "test")
+    test = inp.pair_features.where(F.col("split") == "test")
     return ranker.transform(test).select(*PAIR, "label", "score")
 
 
@@ -446,7 +452,7 @@ def score_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's features scored by a saved ranker: (user_id, business_id, split, label, score)."""
     inp = Inputs(spark, data_dir)
     ranker = _trained_ranker(inp)
-    return ranker.transform(_pair_features(inp)).select(*PAIR, "split", "label", "score")
+    return ranker.transform(inp.pair_features).select(*PAIR, "split", "label", "score")
 
 
 def retrieve_and_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,7 +500,7 @@ def compare_models(spark: SparkSession, data_dir: str, rounds: int = 100) -> Dat
     inp = Inputs(spark, data_dir)
     first = storage.materialize(_test_scored(inp), f"{fresh_dir(spark, 'comparison')}/first-level")
     likes = inp.dated.where("split = 'train1'").groupBy("business_id").agg(F.sum("label").cast("double").alias("score"))
-    features_of_test = _pair_features(inp).join(first.select(*PAIR), PAIR, "left_semi")
+    features_of_test = inp.pair_features.join(first.select(*PAIR), PAIR, "left_semi")
     return model_selection.compare_models(first.select(*PAIR, "label"), {
         "popularity": first.select(*PAIR).join(likes, "business_id"), "first_level": first,
         "two_level": _trained_ranker(inp, rounds).transform(features_of_test)})

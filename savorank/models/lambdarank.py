@@ -33,7 +33,7 @@ from savorank.session import fresh_dir
 from savorank.sources import storage
 
 #: Training rows that one task handles; the sums of more than one task are added up on the executors.
-TASK_ROWS = 200_000
+TASK_ROWS = 50_000
 #: Rounds after which the scores are written, so that a lost executor repeats no more than these.
 WRITE_EVERY = 10
 
@@ -224,7 +224,12 @@ GROUP_SCHEMA = "labels array<int>, bins array<binary>, scores array<double>, gra
 
 
 def _matrix(bins: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(bins.flatten().to_pylist()), np.uint8).reshape(-1, len(RANKER_FEATURES))
+    """The bins of all rows, one row each, without a copy."""
+    rows, width = bins.flatten().cast(pa.binary()), len(RANKER_FEATURES)
+    if not len(rows):
+        return np.zeros((0, width), np.uint8)
+    _, starts, data = rows.buffers()
+    return np.frombuffer(data, np.uint8, len(rows) * width, np.frombuffer(starts, np.int32)[rows.offset]).reshape(-1, width)
 
 
 def _advance(tree: Tree | None, learning_rate: float):
@@ -246,8 +251,8 @@ def _measure(tree: Tree, wanted: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(wanted), len(RANKER_FEATURES), MOST_BINS, 3))
         for batch in batches:
-            bins = _matrix(batch.column(1))
-            sums += histograms(bins, *(batch.column(c).flatten().to_numpy() for c in (3, 4)), tree.leaves(bins), wanted)
+            bins = _matrix(batch.column(0))
+            sums += histograms(bins, *(batch.column(c).flatten().to_numpy() for c in (1, 2)), tree.leaves(bins), wanted)
         cells = np.flatnonzero(sums[..., 2])
         yield pa.RecordBatch.from_arrays([pa.array(cells), *(pa.array(sums.reshape(-1, 3)[cells, i]) for i in range(3))],
                                          ["cell", "g", "h", "n"])
@@ -262,9 +267,10 @@ def fit_ranker(dataset: DataFrame, rounds: int = 100, learning_rate: float = 0.1
     """
     spark = dataset.sparkSession
     run_dir = fresh_dir(spark, "ranker-training")
+    columns = ["user_id", "business_id", "source", F.col("label").cast("int").alias("label")]
+    dataset = storage.materialize(dataset.select(*columns, *RANKER_FEATURES), f"{run_dir}/dataset")
     levels = fit_levels(dataset)
-    rows = storage.materialize(dataset.select("user_id", "business_id", "source", F.col("label").cast("int").alias("label"),
-                                              *numeric_features(levels)), f"{run_dir}/rows")
+    rows = dataset.select(*columns, *numeric_features(levels))
     edges, tasks = bin_edges(rows), max(1, -(-rows.count() // TASK_ROWS))
     binned = rows.mapInArrow(_bin(edges), "user_id string, business_id string, source string, label int, bins binary")
     members = F.array_sort(F.collect_list(F.struct("business_id", "source", "label", "bins")))
@@ -279,7 +285,7 @@ def fit_ranker(dataset: DataFrame, rounds: int = 100, learning_rate: float = 0.1
         scored = storage.materialize(scored, f"{run_dir}/round-{n}") if n % WRITE_EVERY == WRITE_EVERY - 1 else scored.persist()
 
         def measure(tree: Tree, wanted: list[int]) -> np.ndarray:
-            sums = scored.mapInArrow(_measure(tree, wanted), "cell long, g double, h double, n double")
+            sums = scored.select("bins", "gradients", "hessians").mapInArrow(_measure(tree, wanted), "cell long, g double, h double, n double")
             if tasks > 1:
                 sums = sums.groupBy("cell").agg(*[F.sum(c).alias(c) for c in "ghn"])
             # At most num_leaves * features * bins cells.

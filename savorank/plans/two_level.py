@@ -27,6 +27,7 @@ from savorank.operators.ranking import top_k
 from savorank.operators.ratings import PAIR
 from savorank.operators.scoring import folded_vectors, score_pairs, top_k_catalog
 from savorank.operators.social import friend_edges, friend_visited
+from savorank.session import fresh_dir
 from savorank.sources import storage
 
 STAGES = ["prepare", "first_level", "second_level"]
@@ -135,6 +136,8 @@ def retrieve_and_rerank(user_vectors: DataFrame, venue_vectors: DataFrame, users
     wanted = folded_vectors(user_vectors.join(users_wanted.select("user_id").distinct(), "user_id", "left_semi"),
                             "user_id")
     pooled = top_k_catalog(wanted, folded_vectors(venue_vectors, "business_id"), pool).select(*PAIR)
+    # The features join the pool several times.
+    pooled = storage.materialize(pooled, f"{fresh_dir(pooled.sparkSession, 'rerank')}/pool")
     feats = features_for(pooled, profiles, restaurants, users, ratings)
     scored = ranker.transform(feats, "ranker_score")
     best = top_k(scored, ["user_id"], [F.desc("ranker_score"), F.asc("business_id")], k)

@@ -168,6 +168,18 @@ def test_ranker_learns_and_loads_back(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scored.collect()))
 
 
+def test_ranker_reads_its_dataset_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(label: int) -> int:
+        read.add(1)
+        return label
+
+    rows = ranking_set(spark, 60)
+    lambdarank.fit_ranker(rows.withColumn("label", F.udf(counted, "int")("label")), rounds=1)
+    assert read.value == rows.count()
+
+
 def test_text_features_split_by_level(spark):
     """An interaction that was made up for the test: quiet bars and loud places without a bar are liked."""
     rng = np.random.default_rng(11)
