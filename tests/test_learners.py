@@ -47,7 +47,7 @@ def test_warp_ranks_held_out_likes_first(spark, monkeypatch, block_ids):
 
 
 def test_more_users_need_no_more_rounds(spark, monkeypatch):
-    """Users are written once an epoch, however many blocks they fill."""
+    """An epoch is one round, however many blocks the users fill."""
     monkeypatch.setattr(warp, "BLOCK_IDS", 30)
     n_users, n_items, train, _ = planted()
     df = spark.createDataFrame([(u + n_users * copy, i, y) for copy in range(3) for u, i, y in train], "user_idx long, item_idx long, label int")
@@ -56,6 +56,26 @@ def test_more_users_need_no_more_rounds(spark, monkeypatch):
     assert len([n for n in storage.list_names(spark, trainer.run_dir) if n.startswith("epoch-")]) == 2
 
 
+def test_a_round_writes_only_the_items(spark, monkeypatch):
+    """What training leaves on disk doesn't grow with the users or with the copies of the items."""
+    monkeypatch.setattr(warp, "BLOCK_IDS", 30)
+    n_users, n_items, train, _ = planted()
+    df = spark.createDataFrame([(u + n_users * copy, i, y) for copy in range(3) for u, i, y in train], "user_idx long, item_idx long, label int")
+    trainer = warp.WarpTrainer(df, 3 * n_users, n_items, rank=4).train(2)
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{trainer.run_dir}/epoch-2-0")
+    assert written.agg(F.sum(F.length("own"))).first()[0] == n_items * 5 * 4  # four numbers and a bias in single precision
+
+
+def test_a_model_stays_as_it_was_when_training_goes_on(spark):
+    n_users, n_items, train, _ = planted()
+    trainer = warp.WarpTrainer(spark.createDataFrame(train, "user_idx long, item_idx long, label int"), n_users, n_items, rank=4, learning_rate=0.1)
+    early = trainer.train(1).model()
+    before = [sorted(map(tuple, side.collect())) for side in (early.users, early.items)]
+    later = trainer.train(2).model()
+    assert [sorted(map(tuple, side.collect())) for side in (early.users, early.items)] == before
+    assert sorted(map(tuple, later.users.collect())) != before[0]
+
+
 def test_folded_score_ranks_like_the_trained_one(spark):
     """Default rank, epochs and rate. The saved model adds each bias to every component of its vector."""
     n_users, n_items, train, _ = planted()
