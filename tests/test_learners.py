@@ -66,6 +66,18 @@ def test_a_round_writes_only_the_items(spark, monkeypatch):
     assert written.agg(F.sum(F.length("own"))).first()[0] == n_items * 5 * 4  # four numbers and a bias in single precision
 
 
+def test_training_on_item_features_writes_nothing_in_a_round(spark):
+    """Without item ids only the features' vectors travel, which are a few numbers."""
+    n_users, n_items, train, _ = planted()
+    df = spark.createDataFrame(train, "user_idx long, item_idx long, label int")
+    tastes = spark.createDataFrame([(i, [float(i % 2), 1.0]) for i in range(n_items)], "idx long, values array<double>")
+    trainer = warp.WarpTrainer(df, n_users, n_items, rank=4, item_features=tastes, item_ids=False, foldable=False)
+    before = trainer.shared["item"]
+    trainer.train(2)
+    assert not [n for n in storage.list_names(spark, trainer.run_dir) if n.startswith("epoch-")]
+    assert (trainer.shared["item"] != before).any() and trainer.vectors_of("user").count() == n_users
+
+
 def test_a_model_stays_as_it_was_when_training_goes_on(spark):
     n_users, n_items, train, _ = planted()
     trainer = warp.WarpTrainer(spark.createDataFrame(train, "user_idx long, item_idx long, label int"), n_users, n_items, rank=4, learning_rate=0.1)
