@@ -34,7 +34,7 @@ from savorank.sources import storage
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 #: Greatest catalog that each Python worker may hold, and users and venues that are scored at once.
 CATALOG_LIMIT_BYTES = 64 * 1024 * 1024
-USERS_AT_ONCE, ITEMS_AT_ONCE = 256, 16_384
+USERS_AT_ONCE, ITEMS_AT_ONCE = 1024, 2048
 #: Products of a user and an item that one task works out.
 TASK_PRODUCTS = 5_000_000_000
 
@@ -87,22 +87,30 @@ class Catalog:
 
     Exact scores are only worked out where a product in single precision comes near a user's ``k``-th best so far. Items come
     with the longest vectors first, so a user is done as soon as no later item could be long enough.
+
+    ``lists`` may give each item's list. Items then come list by list, and users meet only the lists that they ask for.
     """
 
-    def __init__(self, ids: pa.Array, vectors: np.ndarray):
+    def __init__(self, ids: pa.Array, vectors: np.ndarray, lists: np.ndarray | None = None):
         lengths = np.sqrt((vectors**2).sum(1))
-        order = np.argsort(-lengths, kind="stable")
+        order = np.argsort(-lengths, kind="stable") if lists is None else np.lexsort((-lengths, lists))
         order = order[np.isfinite(lengths[order])]
+        starts = np.zeros(1, np.int64) if lists is None else np.flatnonzero(np.diff(lists[order], prepend=-1))
+        #: (first item, item after the last, list) of the parts that are scored at once. The first item is the longest.
+        self.parts = [(at, min(at + ITEMS_AT_ONCE, end), None if lists is None else lists[order[at]])
+                      for start, end in zip(starts, np.append(starts[1:], len(order))) for at in range(start, end, ITEMS_AT_ONCE)]
         self.ids, self.places, self.vectors, self.lengths = ids, order, vectors[order], lengths[order]
+        self.parts.sort(key=lambda part: -self.lengths[part[0]])
         self.positions = np.full(len(lengths), -1)
         self.positions[order] = np.arange(len(order))
         self.longest = self.lengths.max(initial=0.0) or 1.0
         self.rough = (self.vectors / self.longest).astype(np.float32)
 
-    def best(self, P: np.ndarray, k: int, hidden: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
+    def best(self, P: np.ndarray, k: int, hidden: tuple[np.ndarray, np.ndarray] | None = None,
+             asked: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
         """(row of ``P``, rank from 0, place in ``ids``, score) of the ``k`` greatest products; ties go to the smaller place.
 
-        ``hidden`` has rows of ``P`` and the places that they never get.
+        ``hidden`` has rows of ``P`` and the places that they never get. ``asked`` tells for each row of ``P`` and list whether they meet.
         """
         scores, places = np.full((len(P), k), -np.inf), np.full((len(P), k), len(self.ids))
         lengths = np.sqrt((P**2).sum(1))
@@ -110,17 +118,20 @@ class Catalog:
         rough = (P / lengths[:, None]).astype(np.float32)
         margin = (P.shape[1] + 4) * 2.0**-23  # more than single precision is off by, for vectors no longer than 1
         owner, gone = (hidden[0], self.positions[hidden[1]]) if hidden else (np.zeros(0, np.int64),) * 2
-        for at in range(0, len(self.places), ITEMS_AT_ONCE):
+        for at, end, part in self.parts:
             worst = scores[:, -1] / lengths / self.longest - margin
-            users = np.flatnonzero(worst <= self.lengths[at] / self.longest)
+            near = worst <= self.lengths[at] / self.longest
+            users = np.flatnonzero(near if asked is None else near & asked[:, part])
             if not len(users):
-                break
-            S = rough[users] @ self.rough[at:at + ITEMS_AT_ONCE].T
-            here = (gone >= at) & (gone < at + S.shape[1]) & np.isin(owner, users)
-            S[np.searchsorted(users, owner[here]), gone[here] - at] = -np.inf
+                continue
+            S = rough[users] @ self.rough[at:end].T
+            if len(gone):
+                here = (gone >= at) & (gone < end) & np.isin(owner, users)
+                S[np.searchsorted(users, owner[here]), gone[here] - at] = -np.inf
             limit = worst[users]
-            if not at and S.shape[1] > k:
-                limit = np.partition(S, -k, axis=1)[:, -k] - 2 * margin
+            new = np.isneginf(limit)
+            if new.any() and S.shape[1] > k:
+                limit[new] = np.partition(S if new.all() else S[new], -k, axis=1)[:, -k] - 2 * margin
             limit = np.maximum(limit, np.finfo(np.float32).min).astype(np.float32)
             row, column = np.divmod(np.flatnonzero(S >= limit[:, None]), S.shape[1])
             if len(row):
@@ -213,13 +224,19 @@ def top_k_catalog(users: DataFrame, items: DataFrame, k: int = 10, exclude: Data
         ids = catalog["business_id"].combine_chunks().cast(pa.string())
         tasks = math.ceil(n_users * n_items / TASK_PRODUCTS)
         return users.repartition(max(1, tasks), "user_id").mapInArrow(_stream_top_k(ids, matrix(catalog["vec"]), k), schema)
-    n_ub, n_ib = max(1, math.ceil(n_users / user_block)), max(1, math.ceil(n_items / item_block))
+    return top_k_of_blocks(users, items.select("business_id", "vec"), max(1, math.ceil(n_users / user_block)),
+                           max(1, math.ceil(n_items / item_block)), k, block_top_k(k))
+
+
+def top_k_of_blocks(users: DataFrame, items: DataFrame, n_ub: int, n_ib: int, k: int, search) -> DataFrame:
+    """Deal users and items into blocks, let ``search`` find the best of each pair of blocks, and keep each user's ``k`` best."""
     # Every user is listed once per item block and vice versa, so each group is one pair of blocks.
     user_side = (users.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(n_ub)).cast("int"))
                  .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)))))
-    item_side = (items.select("business_id", "vec").withColumn("ib", F.pmod(F.xxhash64("business_id"), F.lit(n_ib)).cast("int"))
+    item_side = (items.withColumn("ib", F.pmod(F.xxhash64("business_id"), F.lit(n_ib)).cast("int"))
                  .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1)))))
-    candidates = user_side.groupBy("ub", "ib").cogroup(item_side.groupBy("ub", "ib")).applyInArrow(block_top_k(k), schema)
+    candidates = user_side.groupBy("ub", "ib").cogroup(item_side.groupBy("ub", "ib")).applyInArrow(
+        search, "user_id string, rank int, business_id string, score double")
     if n_ib == 1:
         return candidates
     ranked = top_k(candidates.drop("rank"), ["user_id"], [F.desc("score"), F.asc("business_id")], k)

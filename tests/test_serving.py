@@ -159,6 +159,16 @@ def test_index_search_is_exact_with_all_lists(spark, tables):
     assert vector_index.search(users, vector_index.build_index(items.limit(0)), 10).count() == 0
 
 
+def test_index_search_sends_a_user_once_for_all_lists(spark, tables, monkeypatch):
+    users, venues, _, _, _, _, model = tables
+    users = scoring.folded_vectors(model(users, "user_id"), "user_id")
+    index = vector_index.build_index(scoring.folded_vectors(model(venues, "business_id"), "business_id"), 6)
+    written, write = [], vector_index.storage.materialize
+    monkeypatch.setattr(vector_index.storage, "materialize", lambda df, path: written.append(write(df, path)) or written[-1])
+    found = vector_index.search(users, index, 10, 5)
+    assert found.count() == 10 * users.count() and sum(df.count() for df in written) == users.count()
+
+
 def test_approximate_lists_are_nearly_the_exact_ones(spark, data_root):
     folder = f"{data_root}/sf0.01"
     exact, found = ({(r.user_id, r.business_id): r.score for r in f(spark, folder).collect()}
